@@ -248,3 +248,20 @@ def combined_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.col("lecture_udemy_id").alias("course_id"), F.lit("UDEMY").alias("lecture_type"), "level",
         "teaching_quality", "reference", "practice", "good", "bad", "rating")
     return write_parquet(lectures.unionByName(courses), f"{out}/serving_scorecard")
+
+
+def course_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One display row per English course: title, aspect ratings, counts and five tags."""
+    from coursesight.plans.keywords import course_tags_en
+
+    courses = read_table(spark, data_dir, "courses").where(F.col("language") == "English")
+    titles = courses.groupBy("id").agg(
+        F.min_by("title", F.struct("category", "subcategory")).alias("title"))
+    card = course_scorecard(spark, data_dir, out_dir)
+    best = card.groupBy(F.col("lecture_udemy_id").alias("id")).agg(F.max_by(
+        F.struct("level", "teaching_quality", "reference", "practice", "good", "bad"),
+        F.struct(F.col("rating").isNotNull(), F.col("rating"))).alias("s"))
+    tags = course_tags_en(spark, data_dir, out_dir)
+    return (titles.join(best, "id", "left").join(tags, "id", "left")
+            .select("id", "title", "s.level", "s.teaching_quality", "s.reference", "s.practice",
+                    "s.good", "s.bad", *[f"topword{i}" for i in range(1, 6)]))
