@@ -1,6 +1,6 @@
 """DuckDB statements of what some jobs return, kept beside the jobs as ``.sql`` files.
 
-Each file ``<job>.sql`` in this folder reads the raw tables as views named
+Each file ``<job>.sql`` beside the jobs reads the raw tables as views named
 after them and returns the job's rows.  The test suite runs the job on Spark
 and the statement on DuckDB and compares the two.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent
 
 
 def oracle_queries() -> dict[str, str]:

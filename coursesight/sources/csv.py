@@ -20,8 +20,12 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# The writer leaves NULL unquoted and empty and quotes an empty string ("").  The
+# reader maps the unquoted empty field to its null marker; a marker that no text
+# holds (NUL) keeps the quoted "" an empty string, so both read back exactly.
 _READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
