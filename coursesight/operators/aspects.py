@@ -7,7 +7,7 @@ total.  Per course, each score is min-max normalised over the course's reviews
 (``10 * (mean - min) / (max - min)``, 0 when all are equal), and an aspect's
 rating is ``clamp(n_positive - n_negative + 3, 1, 5)``.
 
-The lexicon is packed into a map so that scoring is a row-local expression; the
+The lexicon is compiled into literals so that scoring is a row-local expression; the
 only shuffle of the whole job is the per-course aggregate, which Spark
 pre-aggregates in each task, so a course holding a third of all reviews costs
 no more than any other.
@@ -15,10 +15,12 @@ no more than any other.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursesight.operators.lookup import map_value
+from coursesight.operators.lookup import small_table_rows
 
 # Aspects in output order; a high ``level`` means the course is easy.
 ASPECTS = ("level", "teaching", "reference", "practice")
@@ -44,26 +46,51 @@ def lexicon_weights(seeds: DataFrame, weights: DataFrame, weight_col: str) -> Da
     return joined.groupBy("word").agg(*sums)
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """map<word, struct<eight weights>> for row-local scoring."""
-    return map_value(lexicon, "word", F.struct(*[F.col(c) for c in SCORE_COLUMNS]))
+@dataclass(frozen=True)
+class LexiconLookup:
+    """A size-checked weighted lexicon compiled into literals for row-local scoring.
+
+    Tokens are first tested with ``IN (seed words)`` (a hash-set probe); only the
+    few hits read their eight weights from a literal map.
+    """
+
+    words: tuple
+    weights: Column   # map<word, struct<eight weights>>
+
+
+def lexicon_map(lexicon: DataFrame) -> LexiconLookup:
+    rows = small_table_rows(lexicon.select("word", *SCORE_COLUMNS))
+    struct_type = "struct<" + ",".join(f"{c}:double" for c in SCORE_COLUMNS) + ">"
+    if not rows:
+        return LexiconLookup((), F.create_map().cast(f"map<string,{struct_type}>"))
+    keys = F.array(*[F.lit(r["word"]) for r in rows])
+    values = F.array(*[F.struct(*[F.lit(float(r[c])).alias(c) for c in SCORE_COLUMNS]) for r in rows])
+    return LexiconLookup(tuple(r["word"] for r in rows), F.map_from_arrays(keys, values))
 
 
-def score_tokens(tokens, weight_map: Column) -> list[Column]:
-    """The eight review scores (rounded to 6 decimals) and the polarity, as columns."""
+def lexicon_hits(tokens, lookup: LexiconLookup) -> Column:
+    """array<struct<eight weights>> of the tokens that are seeds, in order."""
     t = F.col(tokens) if isinstance(tokens, str) else tokens
-    hits = F.filter(F.transform(t, lambda x: F.element_at(weight_map, x)), lambda h: h.isNotNull())
-    return [F.round(F.aggregate(hits, F.lit(0.0), _adder(c)), 6).alias(c) for c in SCORE_COLUMNS]
+    if not lookup.words:
+        return F.filter(F.transform(t, lambda x: F.element_at(lookup.weights, x)), lambda h: h.isNotNull())
+    matched = F.filter(t, lambda x: x.isin(list(lookup.words)))
+    return F.transform(matched, lambda x: F.element_at(lookup.weights, x))
+
+
+def score_tokens(hits) -> list[Column]:
+    """The eight review scores (rounded to 6 decimals) from an array of hits."""
+    h = F.col(hits) if isinstance(hits, str) else hits
+    return [F.round(F.aggregate(h, F.lit(0.0), _adder(c)), 6).alias(c) for c in SCORE_COLUMNS]
 
 
 def _adder(field: str):
     return lambda acc, h: acc + h[field]
 
 
-def with_scores(df: DataFrame, tokens, weight_map: Column) -> DataFrame:
+def with_scores(df: DataFrame, tokens, lookup: LexiconLookup) -> DataFrame:
     """Add the eight score columns and ``polarity`` (1 good, -1 bad) to ``df``."""
-    attached = df.withColumn("__lexicon", weight_map)
-    scored = attached.select("*", *score_tokens(tokens, F.col("__lexicon"))).drop("__lexicon")
+    hit = df.withColumn("__hits", lexicon_hits(tokens, lookup))
+    scored = hit.select("*", *score_tokens("__hits")).drop("__hits")
     pos = sum((F.col(f"{a}_pos") for a in ASPECTS), F.lit(0.0))
     neg = sum((F.col(f"{a}_neg") for a in ASPECTS), F.lit(0.0))
     return scored.withColumn(

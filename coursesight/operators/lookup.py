@@ -1,10 +1,14 @@
-"""Small dictionaries turned into map values that every task can read.
+"""Small dictionaries turned into values that every task can read.
 
 A lexicon, a morpheme dictionary or a stop list is a fixed reference table of a
 few hundred rows.  Instead of joining every token occurrence against it (a
-shuffle or a broadcast join per use), it is packed once into a Spark map by an
-uncorrelated scalar subquery; Spark evaluates that subquery once per query and
-ships the value with the tasks, so lookups happen row-locally in the JVM.
+shuffle or a broadcast join per use), it is packed once into a value that Spark
+ships with the tasks, so lookups happen row-locally in the JVM:
+
+* ``map_value`` / ``array_value``: an uncorrelated scalar subquery that Spark
+  evaluates once per query;
+* ``small_table_rows``: the rows themselves, for building literal ``IN`` sets,
+  which Catalyst turns into hash-set lookups (a map value is searched linearly).
 
 The size is checked first: a table larger than ``max_entries`` raises, so a
 dictionary that has grown with the data is never packed into one value.
@@ -29,6 +33,14 @@ def check_bounded(df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> int:
     return n
 
 
+def small_table_rows(df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> list:
+    """The rows of a dictionary known to hold at most ``max_entries`` rows."""
+    rows = df.limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        raise DictionaryTooLarge(f"dictionary has more than {max_entries} entries")
+    return rows
+
+
 def map_value(df: DataFrame, key: str, value: Column | str,
               max_entries: int = MAX_MAP_ENTRIES) -> Column:
     """A map column ``key -> value`` built from ``df`` (keys must be unique)."""

@@ -2,9 +2,9 @@
 
 A whitespace word is tagged with the longest prefix that is a ``surface`` of the
 morpheme dictionary, and carries that surface's tag.  Words with no matching
-prefix are dropped.  The dictionary is small and fixed, so it is packed into a
-map once (see ``operators.lookup``) and words are tagged row-locally: no join
-and no shuffle, whatever the corpus size.  ``tag_distinct_words`` is the
+prefix are dropped.  The dictionary is small and fixed, so it is compiled into
+literal hash-set lookups (see ``operators.lookup``) and words are tagged
+row-locally: no join and no shuffle, whatever the corpus size.  ``tag_distinct_words`` is the
 long-form alternative for a dictionary too large to pack: distinct words, their
 prefixes and an equi-join.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursesight.functions.text import WHITESPACE, col_of
-from coursesight.operators.lookup import map_value, scalar_value
+from coursesight.operators.lookup import small_table_rows
 
 # Tags kept as content words: common noun, adverb, verb, foreign word, adjective.
 CONTENT_TAGS = ("NNG", "MAG", "VV", "SL", "VA")
@@ -25,54 +25,53 @@ CONTENT_TAGS = ("NNG", "MAG", "VV", "SL", "VA")
 NOUN_TAGS = ("NNG", "NP")
 
 
-_TAGS = "__morpheme_tags"
-_MAX = "__morpheme_max_length"
-
-
 @dataclass(frozen=True)
 class MorphemeDictionary:
-    """A morpheme dictionary packed for row-local lookups.
+    """A size-checked morpheme dictionary compiled into literal hash-set lookups.
 
-    Spark evaluates the packed map once per query; it must be attached to a
-    DataFrame as a column (``apply``) before the tagging expressions, which
-    refer to it from inside higher-order functions, can be used.
+    A prefix is looked up with ``IN (surfaces)``, which Catalyst evaluates as a
+    hash-set probe; the tag of the winning surface comes from one ``IN`` set
+    per tag.  Only prefixes up to the longest surface are tried.
     """
 
-    packed_tags: Column        # map<surface, tag>
-    packed_max_length: Column  # longest surface, in characters
+    surfaces: tuple
+    by_tag: tuple       # ((tag, (surface, ...)), ...)
+    max_length: int
 
     @classmethod
     def from_table(cls, morphemes: DataFrame) -> "MorphemeDictionary":
         entries = morphemes.where(F.col("surface").isNotNull() & (F.col("surface") != ""))
-        entries = entries.select("surface", "tag")
+        rows = small_table_rows(entries.select("surface", "tag"))
+        by_tag: dict = {}
+        for r in rows:
+            by_tag.setdefault(r["tag"], []).append(r["surface"])
         return cls(
-            packed_tags=map_value(entries, "surface", "tag"),
-            packed_max_length=F.coalesce(scalar_value(entries, F.max(F.length("surface"))), F.lit(0)),
+            surfaces=tuple(sorted({r["surface"] for r in rows})),
+            by_tag=tuple((t, tuple(sorted(v))) for t, v in sorted(by_tag.items(), key=lambda kv: str(kv[0]))),
+            max_length=max((len(r["surface"]) for r in rows), default=0),
         )
 
-    @property
-    def tags(self) -> Column:
-        return F.col(_TAGS)
-
-    @property
-    def max_length(self) -> Column:
-        return F.col(_MAX)
-
     def apply(self, df: DataFrame, columns: dict[str, Column]) -> DataFrame:
         """Add ``columns`` (expressions built with this dictionary) to ``df``."""
-        attached = df.withColumns({_TAGS: self.packed_tags, _MAX: self.packed_max_length})
-        return attached.withColumns(columns).drop(_TAGS, _MAX)
+        return df.withColumns(columns)
+
+    def tag_of(self, surface: Column) -> Column:
+        expr = F.lit(None).cast("string")
+        for tag, surfaces in reversed(self.by_tag):
+            expr = F.when(surface.isin(list(surfaces)), F.lit(tag)).otherwise(expr)
+        return expr
 
     def longest_prefix(self, word) -> Column:
         """struct<surface, tag> of the longest dictionary prefix of ``word``, or NULL."""
         w = col_of(word)
-        top = F.least(F.length(w), self.max_length)
+        if not self.surfaces:
+            return F.lit(None).cast("struct<surface:string,tag:string>")
+        top = F.least(F.length(w), F.lit(self.max_length))
         prefixes = F.transform(F.sequence(top, F.lit(1), F.lit(-1)), lambda i: F.substring(w, 1, i))
-        hits = F.filter(prefixes, lambda p: F.map_contains_key(self.tags, p))
-        surface = F.get(hits, 0)
+        surface = F.get(F.filter(prefixes, lambda p: p.isin(list(self.surfaces))), 0)
         return F.when(top > 0, F.when(
             surface.isNotNull(),
-            F.struct(surface.alias("surface"), F.element_at(self.tags, surface).alias("tag")),
+            F.struct(surface.alias("surface"), self.tag_of(surface).alias("tag")),
         ))
 
     def tag_words(self, words) -> Column:
