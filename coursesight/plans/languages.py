@@ -86,8 +86,10 @@ def review_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     reviews as one CSV folder.
     """
     out = output_root(spark, data_dir, out_dir)
-    reviews = review_languages(spark, data_dir).where(F.col("language") == "English")
-    reviews = write_parquet(reviews, f"{out}/english_reviews")
+    # Labels are written before filtering: a filter on the predicted language
+    # would otherwise be pushed below the prediction and run the model twice.
+    labelled_reviews = write_parquet(review_languages(spark, data_dir), f"{out}/review_languages")
+    reviews = labelled_reviews.where(F.col("language") == "English")
     text = normalize_text("comment")
     rows = reviews.select("review_id", "course_id", "comment", "language",
                           sentiment_features(text).alias("features"),

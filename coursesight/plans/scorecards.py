@@ -265,3 +265,13 @@ def course_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return (titles.join(best, "id", "left").join(tags, "id", "left")
             .select("id", "title", "s.level", "s.teaching_quality", "s.reference", "s.practice",
                     "s.good", "s.bad", *[f"topword{i}" for i in range(1, 6)]))
+
+
+def scorecard_serving_export(spark: SparkSession, data_dir: str, url: str, table: str,
+                             properties: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Overwrite the serving database's lecture detail table with the lecture scorecard."""
+    from coursesight.sources.jdbc import overwrite_table
+
+    card = lecture_scorecard(spark, data_dir, out_dir)
+    overwrite_table(card, url, table, properties, num_partitions=8)
+    return card
