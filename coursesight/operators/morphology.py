@@ -11,6 +11,7 @@ prefixes and an equi-join.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,10 +80,27 @@ class MorphemeDictionary:
         tagged = F.transform(col_of(words), lambda w: self.longest_prefix(w))
         return F.filter(tagged, lambda t: t.isNotNull())
 
+    def prefix_pattern(self) -> str:
+        """A regex matching, at each word start, the longest dictionary surface there.
+
+        Alternatives are tried in order, longest first, so the first one that
+        matches is the longest prefix.  Surfaces holding white space can never be
+        the prefix of a white-space word and are left out.
+        """
+        alternatives = sorted((x for x in self.surfaces if not re.search(r"\s", x)),
+                              key=lambda x: (-len(x), x))
+        return r"(?:^|(?<=\s))(" + "|".join(_java_literal(x) for x in alternatives) + ")"
+
     def tag_text(self, text) -> Column:
-        """Tag the white-space words of ``text``; NULL text gives an empty array."""
-        words = F.filter(F.split(F.coalesce(col_of(text), F.lit("")), WHITESPACE), lambda w: w != "")
-        return self.tag_words(words)
+        """Tag the white-space words of ``text``; NULL text gives an empty array.
+
+        One regular-expression pass over the text finds every word's longest
+        dictionary prefix in order; words without one yield nothing.
+        """
+        if not self.surfaces:
+            return F.array().cast("array<struct<surface:string,tag:string>>")
+        found = F.regexp_extract_all(F.coalesce(col_of(text), F.lit("")), F.lit(self.prefix_pattern()), 1)
+        return F.transform(found, lambda x: F.struct(x.alias("surface"), self.tag_of(x).alias("tag")))
 
     def content_tokens(self, text, tags=CONTENT_TAGS) -> Column:
         """Surfaces of the words of ``text`` whose tag is one of ``tags``, in order."""
@@ -90,6 +108,11 @@ class MorphemeDictionary:
         return F.transform(tagged, lambda t: t["surface"])
 
 
+def _java_literal(text: str) -> str:
+    """``text`` as a literal inside a Java regular expression."""
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
 def tag_distinct_words(words: DataFrame, morphemes: DataFrame, word: str = "word") -> DataFrame:
     """Long-form tagging for dictionaries of any size.
 
