@@ -102,7 +102,9 @@ def fit_word2vec(token_lists: DataFrame, tokens: str, dim: int, seed: int,
     """Fit Word2Vec on a column of token arrays and return (word, vector array<double>).
 
     ``num_partitions`` trades repeatability for parallel training: with more
-    partitions each one trains on a share and the vectors are averaged.
+    partitions each one trains on a share and Spark ML merges the updates in
+    the order shuffle blocks arrive, so the same seed no longer gives
+    bit-identical vectors.  One partition (the default of the jobs) repeats.
     """
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array

@@ -57,7 +57,8 @@ def user_tag_weights(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def profiles_of(weighted: DataFrame, n: int = TOP_N) -> DataFrame:
     groups = ["user_id", "platform", "name"]
     totals = tag_totals(weighted)
-    w = Window.partitionBy(*groups).orderBy(F.col("weight").desc(), F.col("first").asc())
+    # A course listed in both tag tables can tie two tags on (seq, slot); the tag breaks it.
+    w = Window.partitionBy(*groups).orderBy(F.col("weight").desc(), F.col("first").asc(), F.col("tag").asc())
     top = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     picked = top.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct("rank", "tag"))).alias("t"))
     firsts = weighted.groupBy(*groups).agg(F.min("seq").alias("first_seq"))

@@ -92,13 +92,13 @@ def lecture_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fitted_lecture_vectors(spark: SparkSession, data_dir: str, tokens: DataFrame,
-                           seed: int, num_partitions: int = 4) -> DataFrame:
+                           seed: int, num_partitions: int = 1) -> DataFrame:
     return fit_word2vec(tokens, "tokens", dim=100, seed=seed, min_count=1,
                         num_partitions=num_partitions)
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     seed: int = 7, num_partitions: int = 4) -> DataFrame:
+                     seed: int = 7, num_partitions: int = 1) -> DataFrame:
     """100-dimensional Word2Vec over the content-word tokens of every lecture review.
 
     Every token is kept however rare.  Writes the vectors as a table.
@@ -110,7 +110,7 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def lecture_scorecard_fitted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             seed: int = 7, num_partitions: int = 4) -> DataFrame:
+                             seed: int = 7, num_partitions: int = 1) -> DataFrame:
     """Lecture scorecard whose seed weights come from vectors fitted on the review tokens."""
     out = output_root(spark, data_dir, out_dir)
     tokens = lecture_tokens(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,7 +124,7 @@ def lecture_scorecard_fitted(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def similar_words_fitted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         seed: int = 7, num_partitions: int = 4) -> DataFrame:
+                         seed: int = 7, num_partitions: int = 1) -> DataFrame:
     """Nearest fitted-vocabulary words of each Korean seed (k = characters of the seed)."""
     vectors = fit_word_vectors(spark, data_dir, out_dir, seed, num_partitions)
     seeds = seeds_of(spark, data_dir, "ko").select("word").distinct()
@@ -176,7 +176,7 @@ def course_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def course_scorecard_fitted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            seed: int = 7, num_partitions: int = 4) -> DataFrame:
+                            seed: int = 7, num_partitions: int = 1) -> DataFrame:
     """Course scorecard with 10-dimensional vectors fitted on the kept reviews' tokens.
 
     The vectors are trained on the token lists after stop-word removal of the
