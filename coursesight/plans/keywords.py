@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursesight.functions.text import (
-    NON_SCRIPT_PATTERN, english_stop_words, keep_script_chars, letters_only, lower_tokens,
+    english_stop_words, keep_script_chars, letters_only, lower_tokens,
     remove_stop_words, terms, whitespace_words,
 )
 from coursesight.operators.lookup import scalar_value
 from coursesight.operators.morphology import CONTENT_TAGS, NOUN_TAGS, MorphemeDictionary
-from coursesight.operators.tfidf import document_terms, l2_normalise, term_counts, with_idf
+from coursesight.operators.tfidf import document_terms, l2_normalise, with_idf
 from coursesight.session import bounded_broadcast, output_root, write_parquet
 from coursesight.sources.csv import write_csv
 from coursesight.sources.tables import read_table

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from coursesight.functions.text import lower_tokens
 from coursesight.plans.keywords import hashed_review_terms
 from coursesight.sources.tables import read_table
