@@ -108,18 +108,20 @@ def clamp(c: Column, lo: float, hi: float) -> Column:
         .when(c > hi, F.lit(float(hi))).otherwise(c)
 
 
-def course_ratings(scored: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: the four aspect ratings and the good and bad review counts."""
+def course_ratings(scored: DataFrame, key: str | list[str]) -> DataFrame:
+    """Per ``key`` (a column or a list of columns): the four aspect ratings and the
+    good and bad review counts."""
+    keys = [key] if isinstance(key, str) else list(key)
     aggs = []
     for c in SCORE_COLUMNS:
         aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"), F.avg(c).alias(f"{c}_avg")]
     aggs += [F.count_if(F.col("polarity") == 1).alias("good"),
              F.count_if(F.col("polarity") == -1).alias("bad")]
-    stats = scored.groupBy(key).agg(*aggs)
+    stats = scored.groupBy(*keys).agg(*aggs)
 
     def n(c):
         return minmax10(F.col(f"{c}_avg"), F.col(f"{c}_min"), F.col(f"{c}_max"))
 
     ratings = [clamp(n(f"{a}_pos") - n(f"{a}_neg") + F.lit(3.0), 1, 5).alias(RATING_NAMES[a])
                for a in ASPECTS]
-    return stats.select(key, *ratings, "good", "bad")
+    return stats.select(*keys, *ratings, "good", "bad")

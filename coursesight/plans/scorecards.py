@@ -275,3 +275,23 @@ def scorecard_serving_export(spark: SparkSession, data_dir: str, url: str, table
     card = lecture_scorecard(spark, data_dir, out_dir)
     overwrite_table(card, url, table, properties, num_partitions=8)
     return card
+
+
+def course_aspect_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Aspect ratings of each catalogued course per calendar quarter of review creation.
+
+    Scoring is the course scorecard's; normalisation runs within each
+    (course, quarter), so the ratings show how the course's perceived level,
+    teaching, material and practice move over time.  Reviews without a creation
+    time are left out.
+    """
+    reviews = course_review_rows(spark, data_dir, catalogued_only=True).where(F.col("created").isNotNull())
+    vectors = read_table(spark, data_dir, "word_vectors")
+    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), vectors, "weight_by_vector",
+                               drop_stop_words=True)
+    rows = reviews.select("course_id", F.date_trunc("quarter", "created").cast("date").alias("quarter"),
+                          space_tokens("comment").alias("tokens"))
+    scored = with_scores(rows, "tokens", lexicon_map(lexicon))
+    trend = course_ratings(scored, ["course_id", "quarter"])
+    return trend.select("course_id", "quarter", "level", "teaching_quality", "reference", "practice",
+                        "good", "bad")
