@@ -295,3 +295,23 @@ def course_aspect_trend(spark: SparkSession, data_dir: str, out_dir: str | None
     trend = course_ratings(scored, ["course_id", "quarter"])
     return trend.select("course_id", "quarter", "level", "teaching_quality", "reference", "practice",
                         "good", "bad")
+
+
+def instructor_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Aspect ratings per instructor over the reviews of all their catalogued courses.
+
+    Reviews are scored as in the course scorecard and normalised within each
+    instructor, so the ratings compare instructors rather than single courses.
+    A review counts once for every distinct instructor name listed for its course.
+    """
+    reviews = course_review_rows(spark, data_dir, catalogued_only=False)
+    owners = (read_table(spark, data_dir, "courses")
+              .select(F.col("id").alias("course_id"), "instructor_name").distinct())
+    vectors = read_table(spark, data_dir, "word_vectors")
+    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), vectors, "weight_by_vector",
+                               drop_stop_words=True)
+    scored = with_scores(reviews.select("course_id", space_tokens("comment").alias("tokens")),
+                         "tokens", lexicon_map(lexicon))
+    owned = scored.drop("tokens").join(bounded_broadcast(owners), "course_id")
+    return course_ratings(owned, "instructor_name").select(
+        "instructor_name", "level", "teaching_quality", "reference", "practice", "good", "bad")
