@@ -52,13 +52,13 @@ def korean_candidates(courses: DataFrame, morphemes: MorphemeDictionary) -> Data
     korean = courses.where(F.col("language") == "Korean")
 
     def field_tokens(field: str) -> Column:
-        nouns = F.transform(F.filter(morphemes.tag_text(field), lambda t: t["tag"].isin(list(NOUN_TAGS))),
-                            lambda t: t["surface"])
+        nouns = F.transform(f"{field}_nouns", lambda t: t["surface"])
         words = F.filter(whitespace_words(field), lambda w: letters_only(w))
         return F.concat(nouns, words)
 
-    rows = morphemes.apply(korean.select("id", "category", "subcategory", "title", "headline"),
-                           {"tokens": F.concat(field_tokens("title"), field_tokens("headline"))})
+    rows = morphemes.with_tagged(korean.select("id", "category", "subcategory", "title", "headline"),
+                                 {"title_nouns": ("title", NOUN_TAGS), "headline_nouns": ("headline", NOUN_TAGS)})
+    rows = rows.withColumn("tokens", F.concat(field_tokens("title"), field_tokens("headline")))
     return per_course_tokens(rows, "tokens")
 
 
@@ -186,8 +186,10 @@ def field_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     courses = (read_table(spark, data_dir, "courses").where(F.col("language") == "Korean")
                .select("id", "title", "headline").distinct()
                .withColumn("row_id", F.monotonically_increasing_id()))
-    rows = morphemes.apply(courses, {"title_tokens": morphemes.content_tokens("title"),
-                                     "headline_tokens": morphemes.content_tokens("headline")})
+    rows = morphemes.with_tagged(courses, {"title_tokens": ("title", CONTENT_TAGS),
+                                           "headline_tokens": ("headline", CONTENT_TAGS)})
+    rows = rows.withColumns({c: F.transform(c, lambda t: t["surface"])
+                             for c in ("title_tokens", "headline_tokens")})
     rows = write_parquet(rows.select("row_id", "id", "title_tokens", "headline_tokens"),
                          f"{out}/field_keyword_rows")
     title = field_keywords_of(rows.select("row_id", "title_tokens"), "title_tokens")
@@ -264,17 +266,15 @@ def tag_review_morphemes(spark: SparkSession, data_dir: str, out_dir: str | None
     reviews = read_table(spark, data_dir, "lecture_reviews")
     words = (reviews.select(F.explode(whitespace_words("comment")).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
-    tagged = morphemes.apply(words, {"m": morphemes.longest_prefix("word")})
-    return tagged.select("word", F.col("m.surface").alias("surface"), F.col("m.tag").alias("tag"),
-                         "occurrences")
+    return morphemes.tag_vocabulary(words).select("word", "surface", "tag", "occurrences")
 
 
 def lecture_tagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """(lecture_id, tagged): content words with their tags for every review row."""
     morphemes = MorphemeDictionary.from_table(read_table(spark, data_dir, "morphemes"))
     reviews = read_table(spark, data_dir, "lecture_reviews").select("lecture_id", "comment")
-    tagged = F.filter(morphemes.tag_text("comment"), lambda t: t["tag"].isin(list(CONTENT_TAGS)))
-    return morphemes.apply(reviews, {"tagged": tagged}).select("lecture_id", "tagged")
+    tagged = morphemes.with_tagged(reviews, {"tagged": ("comment", CONTENT_TAGS)})
+    return tagged.select("lecture_id", "tagged")
 
 
 def lecture_content_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

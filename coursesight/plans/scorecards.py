@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from coursesight.functions.text import english_stop_words, parse_number, remove_stop_words, space_tokens
 from coursesight.operators.aspects import course_ratings, lexicon_map, lexicon_weights, with_scores
-from coursesight.operators.morphology import MorphemeDictionary
+from coursesight.operators.morphology import CONTENT_TAGS, MorphemeDictionary
 from coursesight.operators.vectors import fit_word2vec, seed_weights, similarity_pairs, top_neighbours
 from coursesight.session import bounded_broadcast, output_root, write_parquet
 from coursesight.sources.csv import strip_column_names, write_csv
@@ -60,8 +60,8 @@ def lecture_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """(lecture_id, tokens): content-word tokens of every review row."""
     reviews = read_table(spark, data_dir, "lecture_reviews").select("lecture_id", "comment")
     morphemes = MorphemeDictionary.from_table(read_table(spark, data_dir, "morphemes"))
-    return morphemes.apply(reviews, {"tokens": morphemes.content_tokens("comment")}).select(
-        "lecture_id", "tokens")
+    tagged = morphemes.with_tagged(reviews, {"tagged": ("comment", CONTENT_TAGS)})
+    return tagged.select("lecture_id", F.transform("tagged", lambda t: t["surface"]).alias("tokens"))
 
 
 def lecture_scorecard_from(spark: SparkSession, data_dir: str, tokens: DataFrame,
