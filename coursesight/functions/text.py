@@ -68,6 +68,15 @@ def join_list(c, sep: str = ", ") -> Column:
     return F.coalesce(F.array_join(col_of(c), sep), F.lit(""))
 
 
+def read_list_column(c) -> Column:
+    """List text as written by Python or JSON (``['a', "b"]``) to array<string>.
+
+    Single and double quotes are both accepted; text that is not such a list
+    gives NULL.
+    """
+    return F.from_json(col_of(c), "array<string>", {"allowSingleQuotes": "true"})
+
+
 def parse_number(c) -> Column:
     """Rating text to a double: trimmed; '', 'N/A', NULL or non-numeric give NULL."""
     text = F.trim(col_of(c))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from coursesight.functions.text import normalize_text, parse_number, split_list, whitespace_words
+from coursesight.functions.text import (
+    normalize_text, parse_number, read_list_column, split_list, whitespace_words,
+)
 from coursesight.plans.reviews import rating_check
 from coursesight.sources.csv import read_csv, write_csv
 from coursesight.sources.html import card_links, embedded_data
@@ -80,3 +82,9 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     back = read_csv(spark, path, "course_id bigint, comment string")
     assert sorted(map(tuple, back.collect())) == sorted(rows, key=lambda r: r[0])
     assert back.select(F.input_file_name()).distinct().count() >= 3
+
+
+def test_read_list_column(spark):
+    df = spark.createDataFrame([("['python', \"web dev\", 'c++']",), ("[]",), ("not a list",), (None,)], "t string")
+    got = [r[0] for r in df.select(read_list_column("t")).collect()]
+    assert got == [["python", "web dev", "c++"], [], None, None]
