@@ -74,10 +74,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it really holds at most ``max_rows`` rows.
 
-    The row count is measured (one small job over an already reduced side), so a
-    side that grows with the data falls back to a shuffle join instead of
-    overflowing executor memory.
+    The row count is measured, so a side that grows with the data falls back to
+    a shuffle join instead of overflowing executor memory.  The side is
+    persisted first: the count and the join then share one computation of it
+    (a lost cached block is recomputed from its lineage).
     """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
