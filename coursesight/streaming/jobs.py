@@ -56,12 +56,14 @@ STATS_SCHEMA = ("lecture_id bigint, " + ", ".join(f"{c} double" for c in STATS_C
 
 
 def run_lecture_scorecard(spark: SparkSession, data_dir: str, source_dir: str, table_dir: str,
-                          checkpoint_dir: str, files_per_trigger: int = 1) -> None:
+                          checkpoint_dir: str, files_per_trigger: int = 1,
+                          scorecard_dir: str | None = None) -> None:
     """Fold newly landed lecture reviews into per-lecture score statistics.
 
     Lexicon, morphemes and vectors are static tables read from ``data_dir``;
     every review is scored row-locally and only min, max, sum, count and the
-    good/bad counts per lecture are kept as state.
+    good/bad counts per lecture are kept as state.  With ``scorecard_dir`` the
+    current scorecard is written there (overwritten) once the run has caught up.
     """
     morphemes = MorphemeDictionary.from_table(read_table(spark, data_dir, "morphemes"))
     vectors = read_table(spark, data_dir, "word_vectors")
@@ -80,6 +82,8 @@ def run_lecture_scorecard(spark: SparkSession, data_dir: str, source_dir: str, t
     query = (stats.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_available(query)
+    if scorecard_dir:
+        lecture_scorecard(spark, data_dir, table_dir).write.mode("overwrite").parquet(scorecard_dir)
 
 
 def lecture_scorecard(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
