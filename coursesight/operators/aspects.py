@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursesight.operators.lookup import small_table_rows
 from coursesight.session import bounded_broadcast
 
 # Aspects in output order; a high ``level`` means the course is easy.
@@ -67,9 +66,9 @@ class LexiconLookup:
 
 def lexicon_map(lexicon: DataFrame, max_literal: int = LITERAL_MAX_WORDS) -> LexiconLookup:
     entries = lexicon.select("word", *SCORE_COLUMNS)
-    if entries.limit(max_literal + 1).count() > max_literal:
+    rows = entries.limit(max_literal + 1).collect()
+    if len(rows) > max_literal:
         return LexiconLookup((), None, table=entries)
-    rows = small_table_rows(entries, max_literal)
     struct_type = "struct<" + ",".join(f"{c}:double" for c in SCORE_COLUMNS) + ">"
     if not rows:
         return LexiconLookup((), F.create_map().cast(f"map<string,{struct_type}>"))

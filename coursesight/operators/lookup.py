@@ -5,10 +5,11 @@ few hundred rows.  Instead of joining every token occurrence against it (a
 shuffle or a broadcast join per use), it is packed once into a value that Spark
 ships with the tasks, so lookups happen row-locally in the JVM:
 
-* ``map_value`` / ``array_value``: an uncorrelated scalar subquery that Spark
-  evaluates once per query;
-* ``small_table_rows``: the rows themselves, for building literal ``IN`` sets,
-  which Catalyst turns into hash-set lookups (a map value is searched linearly).
+* ``array_value`` / ``scalar_value``: an uncorrelated scalar subquery that
+  Spark evaluates once per query;
+* the rows themselves (see ``operators.aspects`` and ``operators.morphology``),
+  for building literal ``IN`` sets, which Catalyst turns into hash-set lookups
+  (a map value is searched linearly).
 
 The size is checked first: a table larger than ``max_entries`` raises, so a
 dictionary that has grown with the data is never packed into one value.
@@ -23,7 +24,7 @@ MAX_MAP_ENTRIES = 100_000
 
 
 class DictionaryTooLarge(ValueError):
-    """Raised when a dictionary is too large to be packed into one map value."""
+    """Raised when a table is too large to be packed into one value."""
 
 
 def check_bounded(df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> int:
@@ -33,23 +34,6 @@ def check_bounded(df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> int:
     return n
 
 
-def small_table_rows(df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> list:
-    """The rows of a dictionary known to hold at most ``max_entries`` rows."""
-    rows = df.limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise DictionaryTooLarge(f"dictionary has more than {max_entries} entries")
-    return rows
-
-
-def map_value(df: DataFrame, key: str, value: Column | str,
-              max_entries: int = MAX_MAP_ENTRIES) -> Column:
-    """A map column ``key -> value`` built from ``df`` (keys must be unique)."""
-    check_bounded(df, max_entries)
-    value_col = F.col(value) if isinstance(value, str) else value
-    packed = df.select(F.map_from_entries(F.collect_list(F.struct(F.col(key), value_col))))
-    return F.coalesce(packed.scalar(), F.create_map().cast(f"map<string,{_value_type(df, value_col)}>"))
-
-
 def array_value(df: DataFrame, column: Column | str, max_entries: int = MAX_MAP_ENTRIES) -> Column:
     """An array column holding every value of ``column`` in ``df``."""
     check_bounded(df, max_entries)
@@ -60,7 +44,3 @@ def array_value(df: DataFrame, column: Column | str, max_entries: int = MAX_MAP_
 def scalar_value(df: DataFrame, agg: Column) -> Column:
     """A one-value aggregate of ``df`` usable as a column anywhere."""
     return df.select(agg).scalar()
-
-
-def _value_type(df: DataFrame, value_col: Column) -> str:
-    return df.select(value_col.alias("v")).schema["v"].dataType.simpleString()

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursesight.functions.text import col_of, whitespace_words
-from coursesight.operators.lookup import small_table_rows
 from coursesight.session import bounded_broadcast
 
 # Largest dictionary compiled into literals; larger ones are joined.
@@ -53,9 +52,9 @@ class MorphemeDictionary:
                    max_literal: int = LITERAL_MAX_SURFACES) -> "MorphemeDictionary":
         entries = morphemes.where(F.col("surface").isNotNull() & (F.col("surface") != ""))
         entries = entries.select("surface", "tag")
-        if entries.limit(max_literal + 1).count() > max_literal:
+        rows = entries.limit(max_literal + 1).collect()
+        if len(rows) > max_literal:
             return cls((), (), 0, table=entries)
-        rows = small_table_rows(entries, max_literal)
         by_tag: dict = {}
         for r in rows:
             by_tag.setdefault(r["tag"], []).append(r["surface"])

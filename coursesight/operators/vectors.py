@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursesight.operators.lookup import array_value, check_bounded
+from coursesight.operators.lookup import array_value
 
 
 def norm(v) -> Column:
@@ -37,7 +37,6 @@ def similarity_pairs(queries: DataFrame, vectors: DataFrame) -> DataFrame:
     is the vocabulary and may be any size.  A query paired with itself is
     included with cosine exactly 1 (0 for a zero vector).
     """
-    check_bounded(queries)
     q = queries.select(F.struct(
         F.col("word").alias("w"), F.col("vector").alias("v"), norm("vector").alias("n")).alias("q"))
     packed = array_value(q, "q")
