@@ -315,3 +315,22 @@ def instructor_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
     owned = scored.drop("tokens").join(bounded_broadcast(owners), "course_id")
     return course_ratings(owned, "instructor_name").select(
         "instructor_name", "level", "teaching_quality", "reference", "practice", "good", "bad")
+
+
+def category_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Aspect ratings per catalogue category and subcategory over their courses' reviews.
+
+    Shows which subjects reviewers find hard, poorly documented or short of
+    practice.  A course listed under two categories counts in both.
+    """
+    reviews = course_review_rows(spark, data_dir, catalogued_only=False)
+    listed = (read_table(spark, data_dir, "courses")
+              .select(F.col("id").alias("course_id"), "category", "subcategory").distinct())
+    vectors = read_table(spark, data_dir, "word_vectors")
+    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), vectors, "weight_by_vector",
+                               drop_stop_words=True)
+    scored = with_scores(reviews.select("course_id", space_tokens("comment").alias("tokens")),
+                         "tokens", lexicon_map(lexicon))
+    placed = scored.drop("tokens").join(bounded_broadcast(listed), "course_id")
+    return course_ratings(placed, ["category", "subcategory"]).select(
+        "category", "subcategory", "level", "teaching_quality", "reference", "practice", "good", "bad")
