@@ -18,7 +18,7 @@ from coursesight.functions.text import (
 from coursesight.operators.lookup import scalar_value
 from coursesight.operators.morphology import CONTENT_TAGS, NOUN_TAGS, MorphemeDictionary
 from coursesight.operators.tfidf import document_terms, l2_normalise, with_idf
-from coursesight.session import bounded_broadcast, output_root, write_parquet
+from coursesight.session import bounded_broadcast, output_root, spread, write_parquet
 from coursesight.sources.csv import write_csv
 from coursesight.sources.tables import read_table
 
@@ -222,7 +222,7 @@ def title_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def course_review_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Occurrences of each lower-cased, non-stop-word token per course."""
-    reviews = read_table(spark, data_dir, "course_reviews")
+    reviews = spread(read_table(spark, data_dir, "course_reviews"))
     toks = reviews.select("course_id", F.explode(remove_stop_words(lower_tokens("comment"))).alias("token"))
     return toks.groupBy("course_id", "token").agg(F.count(F.lit(1)).alias("count"))
 
@@ -236,7 +236,7 @@ def hashed_review_terms(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     from pyspark.ml.feature import HashingTF
 
-    reviews = read_table(spark, data_dir, "course_reviews").select(
+    reviews = spread(read_table(spark, data_dir, "course_reviews")).select(
         "course_id", lower_tokens("comment").alias("tokens"))
     hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets).transform(reviews)
     sparse = F.from_json(F.to_json(F.struct("tf")), "struct<tf: struct<indices: array<int>, values: array<double>>>")
@@ -272,7 +272,7 @@ def tag_review_morphemes(spark: SparkSession, data_dir: str, out_dir: str | None
 def lecture_tagged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """(lecture_id, tagged): content words with their tags for every review row."""
     morphemes = MorphemeDictionary.from_table(read_table(spark, data_dir, "morphemes"))
-    reviews = read_table(spark, data_dir, "lecture_reviews").select("lecture_id", "comment")
+    reviews = spread(read_table(spark, data_dir, "lecture_reviews").select("lecture_id", "comment"))
     tagged = morphemes.with_tagged(reviews, {"tagged": ("comment", CONTENT_TAGS)})
     return tagged.select("lecture_id", "tagged")
 

@@ -16,7 +16,7 @@ from coursesight.operators.classify import (
     FittedClassifier, accuracy, fit_naive_bayes, holdout, language_features, language_label,
     sentiment_features,
 )
-from coursesight.session import output_root, write_parquet
+from coursesight.session import output_root, spread, write_parquet
 from coursesight.sources.csv import write_csv
 from coursesight.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def detect_title_language(spark: SparkSession, data_dir: str, out_dir: str | Non
 def review_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, course_id, comment, rating and the detected language of every review row."""
     model = fit_language_model(read_table(spark, data_dir, "courses"))
-    reviews = read_table(spark, data_dir, "course_reviews").withColumn(
+    reviews = spread(read_table(spark, data_dir, "course_reviews")).withColumn(
         "features", language_features("comment"))
     labelled = model.predict(reviews, "features", "predicted")
     return labelled.select("review_id", "course_id", "comment", "rating",

@@ -23,7 +23,7 @@ from coursesight.functions.text import english_stop_words, parse_number, remove_
 from coursesight.operators.aspects import course_ratings, lexicon_map, lexicon_weights, with_scores
 from coursesight.operators.morphology import CONTENT_TAGS, MorphemeDictionary
 from coursesight.operators.vectors import fit_word2vec, seed_weights, similarity_pairs, top_neighbours
-from coursesight.session import bounded_broadcast, output_root, write_parquet
+from coursesight.session import bounded_broadcast, output_root, spread, write_parquet
 from coursesight.sources.csv import strip_column_names, write_csv
 from coursesight.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def weighted_lexicon(seeds: DataFrame, vectors: DataFrame, mode: str,
 
 def lecture_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """(lecture_id, tokens): content-word tokens of every review row."""
-    reviews = read_table(spark, data_dir, "lecture_reviews").select("lecture_id", "comment")
+    reviews = spread(read_table(spark, data_dir, "lecture_reviews").select("lecture_id", "comment"))
     morphemes = MorphemeDictionary.from_table(read_table(spark, data_dir, "morphemes"))
     tagged = morphemes.with_tagged(reviews, {"tagged": ("comment", CONTENT_TAGS)})
     return tagged.select("lecture_id", F.transform("tagged", lambda t: t["surface"]).alias("tokens"))
@@ -138,7 +138,7 @@ def similar_words_fitted(spark: SparkSession, data_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- courses
 
 def course_review_rows(spark: SparkSession, data_dir: str, catalogued_only: bool) -> DataFrame:
-    reviews = strip_column_names(read_table(spark, data_dir, "course_reviews"))
+    reviews = spread(strip_column_names(read_table(spark, data_dir, "course_reviews")))
     if catalogued_only:
         ids = read_table(spark, data_dir, "courses").select(F.col("id").alias("course_id")).distinct()
         reviews = reviews.join(bounded_broadcast(ids), "course_id", "left_semi")

@@ -111,3 +111,15 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a skinny input over the cluster's cores before CPU-heavy row work.
+
+    A table stored as one large Parquet row group arrives as a single partition,
+    so per-row tagging or scoring would run in one task.  Inputs already split
+    into at least ``min_partitions`` (default: the session's parallelism) -- the
+    normal case for large tables -- are returned unchanged, so no shuffle is added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
