@@ -77,13 +77,22 @@ def seed_weights(seeds: DataFrame, vectors: DataFrame) -> DataFrame:
     words = seeds.select("word").where(F.col("word").isNotNull()).distinct()
     queries = vectors.join(words, "word", "left_semi")
     max_k = scalar_int(words, F.max(F.length("word")))
-    pairs = similarity_pairs(queries, vectors).withColumn("k", F.length("word")).cache()
-    positive = F.sum(F.when(F.col("cosine") > 0, F.col("cosine")).otherwise(F.lit(0.0)))
-    by_word = (top_neighbours(pairs, F.col("k"), max_k, include_self=False)
-               .groupBy("word").agg(positive.alias("weight_by_word")))
-    by_vector = (top_neighbours(pairs, F.col("k"), max_k, include_self=True)
-                 .groupBy("word").agg(positive.alias("weight_by_vector")))
-    return (words.join(by_word, "word", "left").join(by_vector, "word", "left")
+    pairs = similarity_pairs(queries, vectors)
+    # One ranking serves both modes: the rank among the other words is the rank
+    # minus one for rows ranked after the seed itself.
+    order = Window.partitionBy("word").orderBy(F.col("cosine").desc(), F.col("neighbour").asc())
+    ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(max_k + 1))
+    is_self = F.col("neighbour") == F.col("word")
+    self_rank = F.max(F.when(is_self, F.col("rank"))).over(Window.partitionBy("word"))
+    ranked = ranked.withColumn("self_rank", self_rank)
+    rank_other = F.when(F.col("self_rank").isNotNull() & (F.col("rank") > F.col("self_rank")),
+                        F.col("rank") - 1).otherwise(F.col("rank"))
+    k = F.length("word")
+    positive = F.when(F.col("cosine") > 0, F.col("cosine")).otherwise(F.lit(0.0))
+    weights = ranked.groupBy("word").agg(
+        F.sum(F.when(~is_self & (rank_other <= k), positive).otherwise(F.lit(0.0))).alias("weight_by_word"),
+        F.sum(F.when(F.col("rank") <= k, positive).otherwise(F.lit(0.0))).alias("weight_by_vector"))
+    return (words.join(weights, "word", "left")
             .select("word",
                     F.coalesce("weight_by_word", F.lit(0.0)).alias("weight_by_word"),
                     F.coalesce("weight_by_vector", F.lit(0.0)).alias("weight_by_vector")))
