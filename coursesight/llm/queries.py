@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursesight.llm.mixing import mix_sources
 from coursesight.llm.packing import pack_documents
 from coursesight.llm.repeats import remove_repeats
 from coursesight.llm.simhash import near_duplicate_groups
 from coursesight.llm.token_files import read_token_files, write_token_files
+from coursesight.llm.url_filter import judge_urls
 from coursesight.session import checkpoint_root
 
 
@@ -43,3 +45,18 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
+    mixed = mix_sources(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.where("copy = 0").select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on each page's URL, and the rule that gave it, if one did."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")

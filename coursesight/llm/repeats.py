@@ -7,7 +7,7 @@ counted again.
 
 At the first level, each full window elects one half-length window in it, the
 one with the smallest hash.  Equal windows elect equal ones, so the others need
-no counting.  Neighbouring full windows with the same election form a run; runs
+no counting.  Neighbouring full windows that elect equal ones form a run; runs
 that are equal as a whole are repeated as a whole, and only one of them has to be
 extended, as a partner for windows that are repeated without their run.
 """
@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursesight.session import checkpoint_root
+
 MIN_WORDS = 35
 _BASES = np.array([0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B], np.uint64)  # odd, so that they have inverses
 _ROWS = 200_000  # in one output batch
 
-RUN = "seed bigint, run bigint, doc bigint, start int, windows int"
+RUN = "seed bigint, run bigint, doc bigint, start int, windows int, again boolean"
+WINDOW = "h bigint, h2 bigint, doc bigint, start int, windows int"
 
 
 class _Powers:
@@ -64,16 +67,19 @@ def _range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, which
 
 
 def _runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Of each run of windows with the same election: its elected hash, the hash of
-    all its words, its first window, and how many windows it has."""
+    """Of each run of windows with equal elections: its elected hash, the hash of all
+    its words, its first window, how many windows it has, and whether what it
+    elects occurs in it again, as in a line that repeats one word."""
     half = (min_words + 1) // 2
     n = len(words) - min_words + 1
     first = np.arange(len(words) - half + 1)
     halves = _range_hashes(words, first, first + half)
     elected = first[:n] + np.lib.stride_tricks.sliding_window_view(halves, min_words - half + 1).argmin(1)
-    starts = np.flatnonzero(np.concatenate(([True], elected[1:] != elected[:-1])))
+    chosen = halves[elected]
+    starts = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
     ends = np.append(starts[1:], n)
-    return halves[elected[starts]], _range_hashes(words, starts, ends + min_words - 1), starts, ends - starts
+    return (chosen[starts], _range_hashes(words, starts, ends + min_words - 1), starts, ends - starts,
+            elected[starts] != elected[ends - 1])
 
 
 def _batch(names: str, columns: list) -> pa.RecordBatch:
@@ -145,8 +151,9 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     others = [F.col(f"`{c}`") for c in documents.columns if c != text]
-    source = (documents.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col(text).alias("text"),
-                               F.xxhash64(*others, F.col(text)).alias("doc")))
+    checkpoint_root(documents.sparkSession)
+    source = documents.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col(text).alias("text"),
+                              F.xxhash64(*others, F.col(text)).alias("doc"))
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
@@ -154,19 +161,19 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
                 for doc, words in zip(batch.column(0).to_numpy(), batch.column(1)):
                     hashes = _word_hashes(words.as_py())
                     if len(hashes) >= min_words:
-                        seeds, runs, starts, sizes = _runs(hashes, min_words)
-                        yield seeds, runs, np.full(len(seeds), doc).view(np.uint64), starts, sizes
+                        seeds, runs, *rest = _runs(hashes, min_words)
+                        yield seeds, runs, np.full(len(seeds), doc).view(np.uint64), *rest
         yield from _gathered(parts(), RUN)
 
     def judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, _, doc, start, windows), (seed_up, run_up), (seed_down, run_down) in _neighbours(batches, 2):
-            found = seed_up | seed_down
+        for (_, _, doc, start, windows, again), (seed_up, run_up), (seed_down, run_down) in _neighbours(batches, 2):
+            found = seed_up | seed_down | again
             yield _batch("doc bigint, start int, windows int, whole boolean, extend boolean",
                          [doc[found], start[found], windows[found], (run_up | run_down)[found], ~run_up[found]])
 
     runs = (source.select("doc", F.col("text").cast("binary")).mapInArrow(elect, RUN)
             .repartition("seed").sortWithinPartitions("seed", "run")
-            .mapInArrow(judge_runs, "doc bigint, start int, windows int, whole boolean, extend boolean"))
+            .mapInArrow(judge_runs, "doc bigint, start int, windows int, whole boolean, extend boolean").checkpoint())
     by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "whole", "extend")).alias("runs"))
     # The texts are dealt out by document once; both joins below read the same shuffle.
     texts = source.repartition("doc")
@@ -178,22 +185,26 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
                     at = [np.arange(r["start"], r["start"] + r["windows"]) for r in found.as_py()]
                     if at:
                         at, hashes = np.concatenate(at), _word_hashes(words.as_py())
-                        yield (_range_hashes(hashes, at, at + min_words), _range_hashes(hashes, at, at + min_words, 1),
-                               np.full(len(at), doc).view(np.uint64), at)
-        yield from _gathered(parts(), "h bigint, h2 bigint, doc bigint, start int")
+                        h, h2 = (_range_hashes(hashes, at, at + min_words, which) for which in (0, 1))
+                        # Equal windows that follow each other are one row.
+                        new = np.flatnonzero(np.concatenate(
+                            ([True], (h[1:] != h[:-1]) | (h2[1:] != h2[:-1]) | (at[1:] != at[:-1] + 1))))
+                        yield (h[new], h2[new], np.full(len(new), doc).view(np.uint64), at[new],
+                               np.diff(np.append(new, len(at))))
+        yield from _gathered(parts(), WINDOW)
 
     def judge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, _, doc, start), (_, up), (_, down) in _neighbours(batches, 2):
-            found = up | down
-            yield _batch("doc bigint, start int", [doc[found], start[found]])
+        for (_, _, doc, start, windows), (_, up), (_, down) in _neighbours(batches, 2):
+            found = up | down | (windows > 1)
+            yield _batch("doc bigint, start int, windows int", [doc[found], start[found], windows[found]])
 
     windows = (texts.join(by_doc.hint("shuffle_hash"), "doc")
                .select("doc", F.col("text").cast("binary"), F.filter("runs", lambda r: r["extend"]).alias("runs"))
-               .mapInArrow(extend, "h bigint, h2 bigint, doc bigint, start int")
+               .mapInArrow(extend, WINDOW)
                .repartition("h").sortWithinPartitions("h", "h2")
-               .mapInArrow(judge_windows, "doc bigint, start int"))
+               .mapInArrow(judge_windows, "doc bigint, start int, windows int"))
     spans = (runs.where("whole").select("doc", "start", "windows")
-             .unionByName(windows.select("doc", "start", F.lit(1).alias("windows")))
+             .unionByName(windows)
              .groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
