@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursesight.llm.mixing import mix_sources
+from coursesight.llm.nearest import nearest_vectors
 from coursesight.llm.packing import pack_documents
 from coursesight.llm.repeats import remove_repeats
 from coursesight.llm.simhash import near_duplicate_groups
 from coursesight.llm.token_files import read_token_files, write_token_files
 from coursesight.llm.url_filter import judge_urls
+from coursesight.llm.vector_links import link_vectors
 from coursesight.session import checkpoint_root
 
 
@@ -60,3 +62,13 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on each page's URL, and the rule that gave it, if one did."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each vector to others of its label with a cosine of 0.98 or more, and its group."""
+    return link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"))
