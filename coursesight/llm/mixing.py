@@ -23,6 +23,7 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_DOCUMENTS = 200
 SHARD_WORDS = 2_000_000
+_SMALL = 500_000  # blocks, of 24 bytes each, that are sent to all tasks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,6 +33,11 @@ def n_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def first_words(text: str, n: str) -> Column:
+    """The first ``n`` words of a text, joined by single spaces."""
+    return F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)), F.lit(1), F.col(n).cast("int")), " ")
+
+
 def targets(sizes: list[int], weights: list[float], max_repeats: int) -> list[float]:
     """Shares of the sum of the sizes by weight, none above ``max_repeats`` times its
     size; what is above goes to the others by weight."""
@@ -96,7 +102,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
 
     # Documents lie in the order of their hash; a source's blocks are equal ranges of it.
     block = F.shiftright(F.shiftright("at", 32) * F.col("blocks"), 31)
-    placed = slim.join(plan, slim.source.eqNullSafe(plan.source)).where("rest > 0").select("id", "rest", "size", "at", block.alias("block"))
+    placed = slim.join(F.broadcast(plan), slim.source.eqNullSafe(plan.source)).where("rest > 0").select("id", "rest", "size", "at", block.alias("block"))
 
     def last(rows: DataFrame, by: str) -> DataFrame:
         """Of each source, the group of rows that reaches the rest, and the words before and in it."""
@@ -110,7 +116,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
     ends = {e.id: e for e in last(inner, "at").join(edge.select("id", "block"), "id").collect()}
     parts = spark.createDataFrame([(i, e["at"], (e.rest - e.before) / e.held) for i, e in ends.items()],
                                   "id int, end_at long, part double")
-    plan_rows = plan.join(parts, "id", "left")
+    plan_rows = F.broadcast(plan.join(parts, "id", "left"))  # a row for each source, from the driver
 
     taken_blocks = [r * -(-s.n // BLOCK_DOCUMENTS) + (ends[i].block + 1 if i in ends else 0)
                     for i, (s, r) in enumerate(zip(found, rounds))]
@@ -130,6 +136,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
              .withColumn("position", F.row_number().over(order).cast("long") - 1).join(draws, ["id", "position"])
              .select(F.col("id").alias("of"), F.expr("cast(drawn div blocks as int)").alias("turn"), (F.col("drawn") % F.col("blocks")).alias("block"), "shard"))
 
+    if sum(taken_blocks) <= _SMALL:
+        dealt = F.broadcast(dealt)
+
     more = (F.when(F.col("at") < F.col("end_at"), F.col("size"))
             .when(F.col("at") == F.col("end_at"), F.floor(F.col("size") * F.col("part") + 1e-9)).otherwise(0).cast("long"))
     copies = F.filter(F.concat(F.array_repeat("size", F.col("rounds")), F.array("more")), lambda words: words > 0)

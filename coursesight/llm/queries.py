@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coursesight.llm.mixing import mix_sources
 from coursesight.llm.nearest import nearest_vectors
 from coursesight.llm.packing import pack_documents
+from coursesight.llm.quality import LEAST_QUALITY, judge_quality
 from coursesight.llm.repeats import remove_repeats
 from coursesight.llm.simhash import near_duplicate_groups
 from coursesight.llm.token_files import read_token_files, write_token_files
@@ -72,3 +73,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, and whether to keep it."""
+    judged = judge_quality(_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text"), _table(spark, data_dir, "labels"))
+    return judged.select("row.doc_id", "evidence", "site_quality", "quality", (F.col("quality") >= LEAST_QUALITY).alias("keep"))
