@@ -121,7 +121,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, vec_id: st
     along = (placed.select("id", "v", F.posexplode("keys").alias("curve", "key"))
              .repartitionByRange("curve", "key").sortWithinPartitions("curve", "key"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = (along.select("id", "v", "curve").mapInArrow(windows, _FOUND).distinct()
+    first = (along.select("id", "v", "curve").mapInArrow(windows, _FOUND)
+             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))  # curves may differ in the last bits
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k)
              .select(F.col("query_id").alias("id"), F.col("score").alias("least")))
 

@@ -133,7 +133,7 @@ def pack_documents(documents: DataFrame, sequence_tokens: int = 1024, end_id: in
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = encoder(tokenizer_path(tokenizer)).encode
+        tokens = encoder(tokenizer_path(tokenizer))
         end = end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
@@ -164,7 +164,7 @@ def pack_documents(documents: DataFrame, sequence_tokens: int = 1024, end_id: in
             rests.clear()
 
         for part in (b.slice(i, _TEXTS) for b in batches for i in range(0, b.num_rows, _TEXTS)):
-            for key, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist())):
+            for key, ids in zip(part.column(0).to_pylist(), tokens.encode(part.column(1).to_pylist())):
                 ids += end
                 total = len(ids) // 4
                 whole = total - total % sequence_tokens
@@ -180,5 +180,6 @@ def pack_documents(documents: DataFrame, sequence_tokens: int = 1024, end_id: in
                     yield packed()
         yield from flush()
         yield packed()
+        tokens.forget()
 
     return documents.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")).mapInArrow(pack, PIECE)

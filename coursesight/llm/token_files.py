@@ -64,6 +64,7 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer:
                     out.write(row.tobytes())
                     at += len(row)
                     starts.append(at)
+        tokens.forget()
         if out:
             out.close()
             with store.open_output_stream(f"{root}/{name}.idx") as index:

@@ -45,9 +45,8 @@ class Encoder:
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; none for null."""
         split = [self._pieces(text) for text in texts]
-        if len(self.spaced) + len(self.plain) > _REMEMBERED_PIECES:  # frequent pieces came first
-            self.spaced = dict(islice(self.spaced.items(), _REMEMBERED_PIECES // 2))
-            self.plain = dict(islice(self.plain.items(), _REMEMBERED_PIECES // 8))
+        if len(self.spaced) + len(self.plain) > _REMEMBERED_PIECES:
+            self.forget(_REMEMBERED_PIECES // 2)
         unknown: set[bytes] = set()
         for pieces in split:
             unknown.update(pieces[1:])
@@ -61,6 +60,12 @@ class Encoder:
             store.pop(piece, None)
         return found
 
+    def forget(self, but: int = _REMEMBERED_PIECES // 8) -> None:
+        """Keep some pieces only, those that came first: most frequent ones are among them.
+        Tasks end with this, as idle workers keep their memory."""
+        self.spaced = dict(islice(self.spaced.items(), but))
+        self.plain = dict(islice(self.plain.items(), but // 4))
+
     @staticmethod
     def _pieces(text: bytes | None) -> list[bytes]:
         """The text cut at spaces, but for those that white space or nothing follows."""
