@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursesight.llm.batches import tidy
 from coursesight.llm.vectors import matrix, unit, usable
 from coursesight.session import checkpoint_root
 
@@ -105,7 +106,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, vec_id: st
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys))], ["id", "v", "keys"])
 
     kind = valid.schema["v"].dataType.simpleString()
-    placed = valid.mapInArrow(place, f"id bigint, v {kind}, keys array<bigint>").checkpoint()
+    placed = valid.mapInArrow(tidy(place), f"id bigint, v {kind}, keys array<bigint>").checkpoint()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None  # a window's width of the rows before
@@ -121,7 +122,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, vec_id: st
     along = (placed.select("id", "v", F.posexplode("keys").alias("curve", "key"))
              .repartitionByRange("curve", "key").sortWithinPartitions("curve", "key"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = (along.select("id", "v", "curve").mapInArrow(windows, _FOUND)
+    first = (along.select("id", "v", "curve").mapInArrow(tidy(windows), _FOUND)
              .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))  # curves may differ in the last bits
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k)
              .select(F.col("query_id").alias("id"), F.col("score").alias("least")))
@@ -140,12 +141,12 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, vec_id: st
 
     packed = "block bigint, ids binary, least binary, vectors binary"
     by_curve = placed.select("id", F.lit(0.0).alias("least"), "v", F.col("keys")[0].alias("key"))
-    blocks = (by_curve.repartitionByRange("key").sortWithinPartitions("key").select("id", "least", "v").mapInArrow(pack, packed)
+    blocks = (by_curve.repartitionByRange("key").sortWithinPartitions("key").select("id", "least", "v").mapInArrow(tidy(pack), packed)
               .drop("least").checkpoint())
     numbers = [r.block for r in blocks.select("block").collect()]  # one for thousands of vectors
     queries = (by_curve.drop("least").where(F.col("id") % every == 0).join(first, "id", "left")
                .select("id", F.coalesce("least", F.lit(float("-inf"))).alias("least"), "v", "key")
-               .repartitionByRange("key").sortWithinPartitions("key").select("id", "least", "v").mapInArrow(pack, packed)
+               .repartitionByRange("key").sortWithinPartitions("key").select("id", "least", "v").mapInArrow(tidy(pack), packed)
                .select(F.col("ids").alias("query_ids"), "least", F.col("vectors").alias("queries"), F.explode(F.lit(numbers)).alias("block")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,6 +161,6 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, vec_id: st
                     floor = least[part] - 1e-9 * np.abs(least[part])
                     yield _rows(*_best(query_ids[part], ids, _dot(queries[part], rows), np.where(np.isfinite(floor), floor, -np.inf), k))
 
-    found = (queries.join(blocks, "block").select("query_ids", "least", "queries", "ids", "vectors").mapInArrow(search, _FOUND))
+    found = (queries.join(blocks, "block").select("query_ids", "least", "queries", "ids", "vectors").mapInArrow(tidy(search), _FOUND))
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursesight.llm.batches import bound_batches, tidy
 from coursesight.llm.tokens import encoder, tokenizer_path
 
 REST_WINDOW = 8192  # rests packed together; more would fill windows no better
@@ -130,6 +131,8 @@ def pack_documents(documents: DataFrame, sequence_tokens: int = 1024, end_id: in
     if sequence_tokens < 1 or sequence_tokens & sequence_tokens - 1:
         raise ValueError("sequence_tokens must be a power of two")
 
+    bound_batches(documents)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -182,4 +185,4 @@ def pack_documents(documents: DataFrame, sequence_tokens: int = 1024, end_id: in
         yield packed()
         tokens.forget()
 
-    return documents.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")).mapInArrow(pack, PIECE)
+    return documents.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")).mapInArrow(tidy(pack), PIECE)

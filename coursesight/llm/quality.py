@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursesight.llm.batches import bound_batches, tidy
+
 TRAINING_DOCUMENTS = 8_000
 LEAST_QUALITY = 0.5
 _WORDS = 1 << 17   # hashed words
@@ -75,6 +77,7 @@ def train(documents: DataFrame, labels: DataFrame, training_documents: int = TRA
     ``labels`` has ``doc_id``, ``quality`` (1 is good) and ``toxic`` (1 is not).  At most
     ``training_documents`` labelled documents, picked by hash, are read to the driver.
     """
+    bound_batches(documents)
     known = (labels.where("doc_id is not null and (quality is not null or toxic = 1)")
              .groupBy("doc_id").agg(F.min(F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1), 1).otherwise(0)).alias("good"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents))
@@ -86,7 +89,7 @@ def train(documents: DataFrame, labels: DataFrame, training_documents: int = TRA
                                              ["good", "features"])
 
     sample = (texts.join(F.broadcast(known), "doc_id").select("good", "text")
-              .mapInArrow(describe, "good int, features array<bigint>").toArrow())
+              .mapInArrow(tidy(describe), "good int, features array<bigint>").toArrow())
     weights, _ = fit([np.array(x.values) for x in sample["features"]], sample["good"].to_numpy()) if len(sample) else (np.zeros(_FEATURES), 0)
     weights = weights.astype(np.float32)
 

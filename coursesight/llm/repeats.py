@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursesight.llm.batches import bound_batches, tidy, with_end
 from coursesight.session import checkpoint_root
 
 MIN_WORDS = 35
@@ -112,7 +113,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[
     One row is held back from each batch, so a group of any size takes no memory.
     """
     held, before = None, None
-    for batch in _with_end(batches):
+    for batch in with_end(batches):
         if batch is not None:
             new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             held = [np.concatenate(x) for x in zip(held, new)] if held else new
@@ -130,10 +131,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[
         held = [c[cut:] for c in held]
 
 
-def _with_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
-
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str = "text") -> DataFrame:
     """Remove every word covered by a window of ``min_words`` words that also starts
@@ -152,6 +149,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
         raise ValueError("min_words must be at least 2")
     others = [F.col(f"`{c}`") for c in documents.columns if c != text]
     checkpoint_root(documents.sparkSession)
+    bound_batches(documents)
     source = documents.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col(text).alias("text"),
                               F.xxhash64(*others, F.col(text)).alias("doc"))
 
@@ -171,9 +169,9 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
             yield _batch("doc bigint, start int, windows int, whole boolean, extend boolean",
                          [doc[found], start[found], windows[found], (run_up | run_down)[found], ~run_up[found]])
 
-    runs = (source.select("doc", F.col("text").cast("binary")).mapInArrow(elect, RUN)
+    runs = (source.select("doc", F.col("text").cast("binary")).mapInArrow(tidy(elect), RUN)
             .repartition("seed").sortWithinPartitions("seed", "run")
-            .mapInArrow(judge_runs, "doc bigint, start int, windows int, whole boolean, extend boolean").checkpoint())
+            .mapInArrow(tidy(judge_runs), "doc bigint, start int, windows int, whole boolean, extend boolean").checkpoint())
     by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "whole", "extend")).alias("runs"))
     # The texts are dealt out by document once; both joins below read the same shuffle.
     texts = source.repartition("doc")
@@ -200,9 +198,9 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
 
     windows = (texts.join(by_doc.hint("shuffle_hash"), "doc")
                .select("doc", F.col("text").cast("binary"), F.filter("runs", lambda r: r["extend"]).alias("runs"))
-               .mapInArrow(extend, WINDOW)
+               .mapInArrow(tidy(extend), WINDOW)
                .repartition("h").sortWithinPartitions("h", "h2")
-               .mapInArrow(judge_windows, "doc bigint, start int, windows int"))
+               .mapInArrow(tidy(judge_windows), "doc bigint, start int, windows int"))
     spans = (runs.where("whole").select("doc", "start", "windows")
              .unionByName(windows)
              .groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows")))
@@ -228,4 +226,4 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
     schema = T.StructType([*source.select("row", "text").schema, T.StructField("kept", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return (texts.join(spans.hint("shuffle_hash"), "doc", "left")
-            .select("row", "text", "starts", "windows").mapInArrow(cut, schema))
+            .select("row", "text", "starts", "windows").mapInArrow(tidy(cut), schema))

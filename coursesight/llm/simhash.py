@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursesight.llm.batches import bound_batches, tidy, with_end
 from coursesight.llm.components import connected_components
 from coursesight.session import checkpoint_root
 
@@ -56,7 +57,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4, text: str = "text
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["row", "fingerprint"])
 
     schema = source.select("row", F.lit(0).cast("long").alias("fingerprint")).schema
-    return source.mapInArrow(compute, schema)
+    return source.mapInArrow(tidy(compute), schema)
 
 
 def _anchor_masks() -> list[list[int]]:
@@ -111,7 +112,7 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.empty((2, 0), np.uint64)  # bitwise_count takes a signed number's absolute value
-        for batch in _with_end(batches):
+        for batch in with_end(batches):
             if batch is not None:
                 kept = np.concatenate((kept, [c.to_numpy().view(np.uint64) for c in batch.columns]), axis=1)
             if not kept.shape[1]:
@@ -131,13 +132,9 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             found = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-    return (groups.repartition("g").sortWithinPartitions("g").mapInArrow(compare, "a bigint, b bigint").distinct())
+    return (groups.repartition("g").sortWithinPartitions("g").mapInArrow(tidy(compare), "a bigint, b bigint").distinct())
 
 
-def _with_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
-
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,6 +147,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits
     none; an empty table gives no rows; other columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
+    bound_batches(documents)
     docs = (fingerprints(documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), shingle_words)
             .select("row.doc_id", "fingerprint").checkpoint())
     prints = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursesight.llm.batches import bound_batches, tidy
 from coursesight.llm.tokens import encoder, tokenizer_path
 
 _NULL_ID = np.iinfo("<i8").min
@@ -45,6 +46,8 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer:
     shards; other columns are ignored.  Each attempt of a task writes files of its
     own, and the returned rows name those of the attempts that succeeded.
     """
+    bound_batches(documents)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
         from pyspark import TaskContext
@@ -80,7 +83,7 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer:
     ordered = (documents.select(F.col(doc_id).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
                .repartitionByRange(F.col("key").asc_nulls_first(), F.xxhash64("text"))
                .sortWithinPartitions(F.col("key").asc_nulls_first(), F.xxhash64("text")))
-    shards = sorted(ordered.mapInArrow(write, SHARD).collect())  # a row for each file
+    shards = sorted(ordered.mapInArrow(tidy(write), SHARD).collect())  # a row for each file
     bases = accumulate((s.tokens for s in shards), initial=0)
     return documents.sparkSession.createDataFrame([(*s, base) for s, base in zip(shards, bases)],
                                                   f"{SHARD}, base bigint")
@@ -117,5 +120,5 @@ def read_token_files(shards: DataFrame, folder: str, with_ids: bool = True) -> D
 
     tasks = max(1, shards.count())
     found = shards.repartition(tasks, "shard").mapInArrow(
-        read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
+        tidy(read), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
     return found if with_ids else found.drop("ids")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursesight.llm.batches import tidy, with_end
 from coursesight.llm.components import connected_components
 from coursesight.llm.vectors import matrix, unit, usable
 from coursesight.session import checkpoint_root
@@ -85,7 +86,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, vec_id: str = "ve
                     [part.column(0), part.column(1), pa.array(np.bitwise_or.reduce(np.uint64(1) << near.astype(np.uint64), axis=1).view(np.int64)),
                      pa.array(list(_list_keys(near).view(np.int64)))], ["point", "group", "near", "lists"])
 
-    listed = (points.select("point", "group", "vector").mapInArrow(describe, "point bigint, group bigint, near bigint, lists array<bigint>")
+    listed = (points.select("point", "group", "vector").mapInArrow(tidy(describe), "point bigint, group bigint, near bigint, lists array<bigint>")
               .select("point", "near", "group", F.explode("lists").alias("list")).checkpoint())
     met = listed.groupBy("group", "list").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / _TOGETHER).cast("int")
@@ -98,7 +99,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, vec_id: str = "ve
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
-        for batch in _with_end(batches):
+        for batch in with_end(batches):
             if batch is not None:
                 kept = pa.Table.from_batches([*(kept.to_batches() if kept else []), batch]).combine_chunks()
             if not kept:
@@ -129,7 +130,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, vec_id: str = "ve
             kept = kept.slice(starts[whole])
 
     compared = (pairs.join(points.select("point", "copies", "vector"), "point").repartition("task").sortWithinPartitions("task")
-                .mapInArrow(verify, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint())
+                .mapInArrow(tidy(verify), "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint())
     roots = connected_components(compared.where("a <> b").select("a", "b"))
     counted = (points.select("point", "copies", "least")
                .join(compared.where("a = b").select(F.col("a").alias("point"), "n"), "point", "left")
@@ -140,7 +141,3 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, vec_id: str = "ve
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
-
-def _with_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
