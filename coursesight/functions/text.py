@@ -41,6 +41,11 @@ def strip_commas(c) -> Column:
     return F.translate(col_of(c), ",", "")
 
 
+def strip_space(c) -> Column:
+    """Remove white space of any kind from both ends."""
+    return F.regexp_replace(col_of(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def whitespace_words(c) -> Column:
     """Split at runs of white space, dropping empty pieces; NULL gives an empty array."""
     parts = F.split(F.coalesce(col_of(c), F.lit("")), WHITESPACE)
@@ -60,12 +65,7 @@ def space_tokens(c) -> Column:
 def split_list(c, sep: str = ",") -> Column:
     """Delimited text to an array: pieces trimmed, empty pieces dropped, order kept."""
     pieces = F.split(F.coalesce(col_of(c), F.lit("")), sep)
-    return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: p != "")
-
-
-def join_list(c, sep: str = ", ") -> Column:
-    """Array to delimited text; NULL or absent gives ''."""
-    return F.coalesce(F.array_join(col_of(c), sep), F.lit(""))
+    return F.filter(F.transform(pieces, strip_space), lambda p: p != "")
 
 
 def read_list_column(c) -> Column:
@@ -79,7 +79,7 @@ def read_list_column(c) -> Column:
 
 def parse_number(c) -> Column:
     """Rating text to a double: trimmed; '', 'N/A', NULL or non-numeric give NULL."""
-    text = F.trim(col_of(c))
+    text = strip_space(c)
     return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("double"))
 
 
@@ -108,8 +108,3 @@ def remove_stop_words(tokens) -> Column:
     """Drop tokens that are English stop words, compared case-insensitively."""
     stop = list(english_stop_words())
     return F.filter(col_of(tokens), lambda t: ~F.lower(t).isin(stop))
-
-
-def first_occurrences(tokens) -> Column:
-    """De-duplicate an array keeping each element's first occurrence, in order."""
-    return F.array_distinct(col_of(tokens))

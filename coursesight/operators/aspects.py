@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursesight.session import bounded_broadcast
 
 # Aspects in output order; a high ``level`` means the course is easy.
 ASPECTS = ("level", "teaching", "reference", "practice")
@@ -46,29 +45,20 @@ def lexicon_weights(seeds: DataFrame, weights: DataFrame, weight_col: str) -> Da
     return joined.groupBy("word").agg(*sums)
 
 
-# Largest lexicon compiled into literals; larger ones are joined to the tokens.
-LITERAL_MAX_WORDS = 20_000
-
-
 @dataclass(frozen=True)
 class LexiconLookup:
-    """A size-checked weighted lexicon compiled into literals for row-local scoring.
+    """A weighted lexicon compiled into literals for row-local scoring.
 
     Tokens are first tested with ``IN (seed words)`` (a hash-set probe); only the
-    few hits read their eight weights from a literal map.  A lexicon above the
-    literal bound keeps its table instead and is joined to the token occurrences.
+    few hits read their eight weights from a literal map.
     """
 
     words: tuple
-    weights: Column | None   # map<word, struct<eight weights>>
-    table: DataFrame | None = None
+    weights: Column   # map<word, struct<eight weights>>
 
 
-def lexicon_map(lexicon: DataFrame, max_literal: int = LITERAL_MAX_WORDS) -> LexiconLookup:
-    entries = lexicon.select("word", *SCORE_COLUMNS)
-    rows = entries.limit(max_literal + 1).collect()
-    if len(rows) > max_literal:
-        return LexiconLookup((), None, table=entries)
+def lexicon_map(lexicon: DataFrame) -> LexiconLookup:
+    rows = lexicon.select("word", *SCORE_COLUMNS).collect()
     struct_type = "struct<" + ",".join(f"{c}:double" for c in SCORE_COLUMNS) + ">"
     if not rows:
         return LexiconLookup((), F.create_map().cast(f"map<string,{struct_type}>"))
@@ -98,32 +88,14 @@ def _adder(field: str):
 
 def with_scores(df: DataFrame, tokens, lookup: LexiconLookup) -> DataFrame:
     """Add the eight score columns and ``polarity`` (1 good, -1 bad) to ``df``."""
-    if lookup.table is not None:
-        scored = _scores_by_join(df, tokens, lookup.table)
-    else:
-        hit = df.withColumn("__hits", lexicon_hits(tokens, lookup))
-        scored = hit.select("*", *score_tokens("__hits")).drop("__hits")
+    hit = df.withColumn("__hits", lexicon_hits(tokens, lookup))
+    scored = hit.select("*", *score_tokens("__hits")).drop("__hits")
     pos = sum((F.col(f"{a}_pos") for a in ASPECTS), F.lit(0.0))
     neg = sum((F.col(f"{a}_neg") for a in ASPECTS), F.lit(0.0))
     return scored.withColumn(
         "polarity", F.when(F.round(pos - neg, 6) >= 0, F.lit(1)).otherwise(F.lit(-1)))
 
 
-def _scores_by_join(df: DataFrame, tokens, lexicon: DataFrame) -> DataFrame:
-    """Long-form scoring: token occurrences equi-joined to the lexicon, summed per row.
-
-    Occurrences of one row sit in one task, so the per-row sums are complete
-    after the map-side partial aggregation and only one row per review shuffles.
-    """
-    t = F.col(tokens) if isinstance(tokens, str) else tokens
-    keyed = df.withColumn("__row", F.monotonically_increasing_id()).persist()
-    occurrences = keyed.select("__row", F.explode(t).alias("word"))
-    hits = occurrences.join(bounded_broadcast(lexicon), "word")
-    sums = hits.groupBy("__row").agg(*[F.sum(c).alias(c) for c in SCORE_COLUMNS])
-    scored = keyed.join(sums, "__row", "left")
-    return scored.withColumns({c: F.round(F.coalesce(F.col(c), F.lit(0.0)), 6) for c in SCORE_COLUMNS}).drop("__row")
-
-
 def minmax10(mean: Column, lo: Column, hi: Column) -> Column:
     """``10 * (mean - lo) / (hi - lo)``; 0 when the range is empty."""
     return F.when(hi > lo, F.lit(10.0) * (mean - lo) / (hi - lo)).otherwise(F.lit(0.0))

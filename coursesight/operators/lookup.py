@@ -10,9 +10,6 @@ ships with the tasks, so lookups happen row-locally in the JVM:
 * the rows themselves (see ``operators.aspects`` and ``operators.morphology``),
   for building literal ``IN`` sets, which Catalyst turns into hash-set lookups
   (a map value is searched linearly).
-
-The size is checked first: a table larger than ``max_entries`` raises, so a
-dictionary that has grown with the data is never packed into one value.
 """
 
 from __future__ import annotations
@@ -20,23 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_MAP_ENTRIES = 100_000
-
-
-class DictionaryTooLarge(ValueError):
-    """Raised when a table is too large to be packed into one value."""
-
-
-def check_bounded(df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> int:
-    n = df.limit(max_entries + 1).count()
-    if n > max_entries:
-        raise DictionaryTooLarge(f"dictionary has more than {max_entries} entries")
-    return n
-
 
-def array_value(df: DataFrame, column: Column | str, max_entries: int = MAX_MAP_ENTRIES) -> Column:
+def array_value(df: DataFrame, column: Column | str) -> Column:
     """An array column holding every value of ``column`` in ``df``."""
-    check_bounded(df, max_entries)
     c = F.col(column) if isinstance(column, str) else column
     return df.select(F.collect_list(c)).scalar()
 

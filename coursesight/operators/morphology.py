@@ -4,28 +4,19 @@ A whitespace word is tagged with the longest prefix that is a ``surface`` of the
 morpheme dictionary, and carries that surface's tag.  Words with no matching
 prefix are dropped.
 
-A dictionary of at most ``LITERAL_MAX_SURFACES`` entries (the usual case: a
-fixed table of a few hundred morphemes) is compiled into one regular
-expression and literal hash sets, and words are tagged row-locally: no join
-and no shuffle, whatever the corpus size.  A larger dictionary switches to the
-long form: the distinct words of the corpus are exploded into their prefixes
-and equi-joined to the dictionary, and the tags are joined back to the word
-occurrences and gathered per row in order.
+The dictionary is a fixed table.  It is compiled into literal hash sets, so words
+are tagged row-locally, in batches and streams alike: no join and no shuffle,
+whatever the size of the corpus or the dictionary.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursesight.functions.text import col_of, whitespace_words
-from coursesight.session import bounded_broadcast
-
-# Largest dictionary compiled into literals; larger ones are joined.
-LITERAL_MAX_SURFACES = 20_000
 
 # Tags kept as content words: common noun, adverb, verb, foreign word, adjective.
 CONTENT_TAGS = ("NNG", "MAG", "VV", "SL", "VA")
@@ -35,7 +26,7 @@ NOUN_TAGS = ("NNG", "NP")
 
 @dataclass(frozen=True)
 class MorphemeDictionary:
-    """A size-checked morpheme dictionary compiled into literal hash-set lookups.
+    """A morpheme dictionary compiled into literal hash-set lookups.
 
     A prefix is looked up with ``IN (surfaces)``, which Catalyst evaluates as a
     hash-set probe; the tag of the winning surface comes from one ``IN`` set
@@ -45,16 +36,11 @@ class MorphemeDictionary:
     surfaces: tuple
     by_tag: tuple       # ((tag, (surface, ...)), ...)
     max_length: int
-    table: DataFrame | None = None   # set when the dictionary is too large for literals
 
     @classmethod
-    def from_table(cls, morphemes: DataFrame,
-                   max_literal: int = LITERAL_MAX_SURFACES) -> "MorphemeDictionary":
+    def from_table(cls, morphemes: DataFrame) -> "MorphemeDictionary":
         entries = morphemes.where(F.col("surface").isNotNull() & (F.col("surface") != ""))
-        entries = entries.select("surface", "tag")
-        rows = entries.limit(max_literal + 1).collect()
-        if len(rows) > max_literal:
-            return cls((), (), 0, table=entries)
+        rows = entries.select("surface", "tag").collect()
         by_tag: dict = {}
         for r in rows:
             by_tag.setdefault(r["tag"], []).append(r["surface"])
@@ -64,36 +50,22 @@ class MorphemeDictionary:
             max_length=max((len(r["surface"]) for r in rows), default=0),
         )
 
-    @property
-    def literal(self) -> bool:
-        return self.table is None
-
-    def apply(self, df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """Add ``columns`` (row-local expressions built with this dictionary) to ``df``."""
-        if not self.literal:
-            raise ValueError("dictionary too large for row-local tagging; use with_tagged")
-        return df.withColumns(columns)
-
     def with_tagged(self, df: DataFrame, columns: dict[str, tuple[str, tuple | None]]) -> DataFrame:
         """Add, for each ``out -> (text column, tags)``, an array<struct<surface, tag>> of
         the words of the text whose longest prefix carries one of ``tags`` (any tag
-        when None), in order.  Works for dictionaries of any size."""
-        if self.literal:
-            exprs = {}
-            for out, (text, tags) in columns.items():
-                tagged = self.tag_text(text)
-                exprs[out] = tagged if tags is None else F.filter(tagged, _tag_in(tags))
-            return df.withColumns(exprs)
-        return _tag_by_join(df, columns, self.table)
+        when None), in order."""
+        exprs = {}
+        for out, (text, tags) in columns.items():
+            tagged = self.tag_text(text)
+            exprs[out] = tagged if tags is None else F.filter(tagged, _tag_in(tags))
+        return df.withColumns(exprs)
 
     def tag_vocabulary(self, words: DataFrame, word: str = "word") -> DataFrame:
         """``words`` (distinct in ``word``) plus surface and tag of each word's longest
         dictionary prefix; NULL when nothing matches."""
-        if self.literal:
-            tagged = words.withColumn("__m", self.longest_prefix(word))
-            return tagged.select(*words.columns, F.col("__m.surface").alias("surface"),
-                                 F.col("__m.tag").alias("tag"))
-        return tag_distinct_words(words, self.table, word)
+        tagged = words.withColumn("__m", self.longest_prefix(word))
+        return tagged.select(*words.columns, F.col("__m.surface").alias("surface"),
+                             F.col("__m.tag").alias("tag"))
 
     def tag_of(self, surface: Column) -> Column:
         expr = F.lit(None).cast("string")
@@ -119,27 +91,9 @@ class MorphemeDictionary:
         tagged = F.transform(col_of(words), lambda w: self.longest_prefix(w))
         return F.filter(tagged, lambda t: t.isNotNull())
 
-    def prefix_pattern(self) -> str:
-        """A regex matching, at each word start, the longest dictionary surface there.
-
-        Alternatives are tried in order, longest first, so the first one that
-        matches is the longest prefix.  Surfaces holding white space can never be
-        the prefix of a white-space word and are left out.
-        """
-        alternatives = sorted((x for x in self.surfaces if not re.search(r"\s", x)),
-                              key=lambda x: (-len(x), x))
-        return r"(?:^|(?<=\s))(" + "|".join(_java_literal(x) for x in alternatives) + ")"
-
     def tag_text(self, text) -> Column:
-        """Tag the white-space words of ``text``; NULL text gives an empty array.
-
-        One regular-expression pass over the text finds every word's longest
-        dictionary prefix in order; words without one yield nothing.
-        """
-        if not self.surfaces:
-            return F.array().cast("array<struct<surface:string,tag:string>>")
-        found = F.regexp_extract_all(F.coalesce(col_of(text), F.lit("")), F.lit(self.prefix_pattern()), 1)
-        return F.transform(found, lambda x: F.struct(x.alias("surface"), self.tag_of(x).alias("tag")))
+        """Tag the white-space words of ``text``; NULL text gives an empty array."""
+        return self.tag_words(whitespace_words(text))
 
     def content_tokens(self, text, tags=CONTENT_TAGS) -> Column:
         """Surfaces of the words of ``text`` whose tag is one of ``tags``, in order."""
@@ -147,59 +101,6 @@ class MorphemeDictionary:
         return F.transform(tagged, lambda t: t["surface"])
 
 
-def _java_literal(text: str) -> str:
-    """``text`` as a literal inside a Java regular expression."""
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
-
-
 def _tag_in(tags):
     keep = list(tags)
     return lambda t: t["tag"].isin(keep)
-
-
-def _tag_by_join(df: DataFrame, columns: dict[str, tuple[str, tuple | None]],
-                 morphemes: DataFrame) -> DataFrame:
-    """Long-form tagging: word occurrences joined to their distinct words' tags."""
-    keyed = df.withColumn("__row", F.monotonically_increasing_id()).persist()
-    fields = list(columns.items())
-    occurrences = None
-    for i, (_, (text, _tags)) in enumerate(fields):
-        part = keyed.select("__row", F.lit(i).alias("__field"),
-                            F.posexplode(whitespace_words(text)).alias("__pos", "word"))
-        occurrences = part if occurrences is None else occurrences.unionByName(part)
-    vocabulary = tag_distinct_words(occurrences.select("word").distinct(), morphemes)
-    vocabulary = vocabulary.where(F.col("surface").isNotNull())
-    hits = occurrences.join(bounded_broadcast(vocabulary), "word")
-    gathered = []
-    for i, (out, (_text, tags)) in enumerate(fields):
-        keep = F.col("__field") == i
-        if tags is not None:
-            keep = keep & F.col("tag").isin(list(tags))
-        gathered.append(F.sort_array(F.collect_list(
-            F.when(keep, F.struct("__pos", "surface", "tag")))).alias(out))
-    lists = hits.groupBy("__row").agg(*gathered)
-    empty = F.array().cast("array<struct<surface:string,tag:string>>")
-    result = keyed.join(lists, "__row", "left")
-    return result.withColumns({
-        out: F.coalesce(F.transform(F.col(out), lambda x: F.struct(x["surface"].alias("surface"),
-                                                                    x["tag"].alias("tag"))), empty)
-        for out, _ in fields
-    }).drop("__row")
-
-
-def tag_distinct_words(words: DataFrame, morphemes: DataFrame, word: str = "word") -> DataFrame:
-    """Long-form tagging for dictionaries of any size.
-
-    ``words`` holds distinct words; each is exploded into its prefixes, the
-    prefixes are equi-joined to the dictionary and the longest hit is kept.
-    Words without a hit keep NULL surface and tag.
-    """
-    prefixes = words.select(word).distinct().select(
-        F.col(word),
-        F.explode(F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1)))).alias("n"),
-    ).where(F.col("n") <= F.length(word)).select(word, F.substring(word, 1, F.col("n")).alias("surface"))
-    hits = prefixes.join(morphemes.select("surface", "tag"), "surface")
-    best = hits.groupBy(word).agg(
-        F.max_by(F.struct("surface", "tag"), F.length("surface")).alias("best"))
-    return (words.join(best, word, "left")
-            .select(*words.columns, F.col("best.surface").alias("surface"), F.col("best.tag").alias("tag")))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursesight.functions.text import col_of
-from coursesight.session import bounded_broadcast
 
 
 def term_counts(tokens) -> Column:
@@ -39,7 +38,7 @@ def with_idf(doc_terms: DataFrame, n_docs: Column, smooth: bool) -> DataFrame:
     if smooth:
         idf = idf + F.lit(1.0)
     weights = df.select("term", idf.alias("idf"))
-    joined = doc_terms.join(bounded_broadcast(weights), "term")
+    joined = doc_terms.join(weights, "term")
     return joined.withColumn("weight", F.col("tf") * F.col("idf")).drop("idf")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coursesight.functions.text import strip_commas
 from coursesight.operators.packing import pack_groups
-from coursesight.session import bounded_broadcast, output_root, write_parquet
+from coursesight.session import output_root, write_parquet
 from coursesight.sources.csv import read_csv, write_csv
 from coursesight.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def pack_review_chunks(spark: SparkSession, data_dir: str, out_dir: str | None =
     counts = reviews.groupBy("course_id").agg(F.count(F.lit(1)).alias("row_count"))
     chunks = write_parquet(pack_groups(counts, "course_id", "row_count", threshold),
                            f"{out}/review_chunk_map_{threshold}")
-    placed = reviews.join(bounded_broadcast(chunks.select("course_id", "chunk")), "course_id")
+    placed = reviews.join(chunks.select("course_id", "chunk"), "course_id")
     placed = placed.withColumn("comment", strip_commas("comment"))
     placed.write.mode("overwrite").partitionBy("chunk").parquet(f"{out}/review_chunks_{threshold}")
     return chunks

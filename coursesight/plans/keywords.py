@@ -18,7 +18,7 @@ from coursesight.functions.text import (
 from coursesight.operators.lookup import scalar_value
 from coursesight.operators.morphology import CONTENT_TAGS, NOUN_TAGS, MorphemeDictionary
 from coursesight.operators.tfidf import document_terms, l2_normalise, with_idf
-from coursesight.session import bounded_broadcast, output_root, spread, write_parquet
+from coursesight.session import output_root, spread, write_parquet
 from coursesight.sources.csv import write_csv
 from coursesight.sources.tables import read_table
 
@@ -102,8 +102,8 @@ def pick_tags(docs: DataFrame, weights: DataFrame, dictionary: DataFrame, n: int
     """
     kw = docs.select("id", F.posexplode("keywords").alias("pos", "keyword"))
     scored = (kw.join(weights.withColumnRenamed("term", "keyword"), ["id", "keyword"], "left")
-              .join(bounded_broadcast(dictionary.select(F.col("term").alias("keyword"),
-                                                        F.lit(True).alias("in_dict")).distinct()),
+              .join(dictionary.select(F.col("term").alias("keyword"),
+                                                        F.lit(True).alias("in_dict")).distinct(),
                     "keyword", "left"))
     in_dict = F.coalesce("in_dict", F.lit(False))
     order = F.struct(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursesight.plans.keywords import course_tags_en, course_tags_ko
-from coursesight.session import bounded_broadcast, output_root, write_parquet
+from coursesight.session import output_root, write_parquet
 from coursesight.sources.csv import write_csv
 from coursesight.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def weighted_tags(enrolments: DataFrame, tags: DataFrame, platform: str = "udemy
     no tags still shows up.
     """
     kept = enrolments.where(F.col("platform") == platform)
-    joined = kept.join(bounded_broadcast(tags.withColumnRenamed("id", "lecture_id")), "lecture_id")
+    joined = kept.join(tags.withColumnRenamed("id", "lecture_id"), "lecture_id")
     slots = F.array(*[F.struct(F.lit(i + 1).alias("slot"), F.col(f"topword{i + 1}").alias("tag"),
                                F.lit(w).alias("weight")) for i, w in enumerate(SLOT_WEIGHTS)])
     return joined.select("user_id", "platform", "name", "seq", F.explode(slots).alias("s")).select(

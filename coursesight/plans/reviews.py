@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursesight.functions.text import parse_number, split_list
+from coursesight.functions.text import parse_number, split_list, strip_space
 from coursesight.operators.lookup import scalar_value
 from coursesight.session import output_root, write_parquet
 from coursesight.sources.csv import write_csv
@@ -107,7 +107,7 @@ def dedupe_course_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def rating_check(text) -> tuple:
     """(rating, reason) for rating text; reason is NULL when the row is accepted."""
-    t = F.trim(F.col(text))
+    t = strip_space(text)
     empty = t.isNull() | (t == "") | (F.upper(t) == "N/A")
     number = parse_number(text)
     ok_range = (number >= 0.5) & (number <= 5.0)
@@ -146,9 +146,14 @@ def clean_lecture_catalogue(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def courses_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the catalogue with one folder per category; returns every catalogue row."""
+    """Write the catalogue with one folder per category; returns every catalogue row.
+
+    The folder of courses whose category is '' is named ``(empty)``, as a folder
+    name cannot tell '' from null.
+    """
     out = output_root(spark, data_dir, out_dir)
     cols = ["id", "title", "category", "subcategory", "language"]
     courses = read_table(spark, data_dir, "courses").select(*cols)
-    written = write_parquet(courses, f"{out}/courses_by_category", partition_by=["category"])
-    return written.select(*cols)
+    folders = courses.withColumn("category", F.when(F.col("category") == "", "(empty)").otherwise(F.col("category")))
+    write_parquet(folders, f"{out}/courses_by_category", partition_by=["category"])
+    return courses

@@ -23,7 +23,7 @@ from coursesight.functions.text import english_stop_words, parse_number, remove_
 from coursesight.operators.aspects import course_ratings, lexicon_map, lexicon_weights, with_scores
 from coursesight.operators.morphology import CONTENT_TAGS, MorphemeDictionary
 from coursesight.operators.vectors import fit_word2vec, seed_weights, similarity_pairs, top_neighbours
-from coursesight.session import bounded_broadcast, output_root, spread, write_parquet
+from coursesight.session import output_root, spread, write_parquet
 from coursesight.sources.csv import strip_column_names, write_csv
 from coursesight.sources.tables import read_table
 
@@ -141,7 +141,7 @@ def course_review_rows(spark: SparkSession, data_dir: str, catalogued_only: bool
     reviews = spread(strip_column_names(read_table(spark, data_dir, "course_reviews")))
     if catalogued_only:
         ids = read_table(spark, data_dir, "courses").select(F.col("id").alias("course_id")).distinct()
-        reviews = reviews.join(bounded_broadcast(ids), "course_id", "left_semi")
+        reviews = reviews.join(ids, "course_id", "left_semi")
     return reviews
 
 
@@ -302,19 +302,21 @@ def instructor_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Reviews are scored as in the course scorecard and normalised within each
     instructor, so the ratings compare instructors rather than single courses.
-    A review counts once for every distinct instructor name listed for its course.
+    Instructors are told apart by their URL, as some have no name.  A review counts once
+    for every instructor listed for its course.
     """
     reviews = course_review_rows(spark, data_dir, catalogued_only=False)
-    owners = (read_table(spark, data_dir, "courses")
-              .select(F.col("id").alias("course_id"), "instructor_name").distinct())
+    courses = read_table(spark, data_dir, "courses")
+    owners = courses.select(F.col("id").alias("course_id"), "instructor_url").distinct()
+    names = courses.groupBy("instructor_url").agg(F.min("instructor_name").alias("instructor_name"))
     vectors = read_table(spark, data_dir, "word_vectors")
     lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), vectors, "weight_by_vector",
                                drop_stop_words=True)
     scored = with_scores(reviews.select("course_id", space_tokens("comment").alias("tokens")),
                          "tokens", lexicon_map(lexicon))
-    owned = scored.drop("tokens").join(bounded_broadcast(owners), "course_id")
-    return course_ratings(owned, "instructor_name").select(
-        "instructor_name", "level", "teaching_quality", "reference", "practice", "good", "bad")
+    owned = scored.drop("tokens").join(owners, "course_id")
+    return course_ratings(owned, "instructor_url").join(names, "instructor_url").select(
+        "instructor_url", "instructor_name", "level", "teaching_quality", "reference", "practice", "good", "bad")
 
 
 def category_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -331,6 +333,6 @@ def category_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
                                drop_stop_words=True)
     scored = with_scores(reviews.select("course_id", space_tokens("comment").alias("tokens")),
                          "tokens", lexicon_map(lexicon))
-    placed = scored.drop("tokens").join(bounded_broadcast(listed), "course_id")
+    placed = scored.drop("tokens").join(listed, "course_id")
     return course_ratings(placed, ["category", "subcategory"]).select(
         "category", "subcategory", "level", "teaching_quality", "reference", "practice", "good", "bad")

@@ -1,4 +1,4 @@
-"""Session helpers: where jobs write, where they checkpoint, size-checked broadcasts."""
+"""Session helpers: where jobs write and where they checkpoint."""
 
 from __future__ import annotations
 
@@ -6,13 +6,9 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.coursesight.outputDir"
 
-# Largest row count a side may have before it is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def build_session(master: str = "local[*]", app_name: str = "coursesight",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -71,21 +67,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it really holds at most ``max_rows`` rows.
-
-    The row count is measured, so a side that grows with the data falls back to
-    a shuffle join instead of overflowing executor memory.  The side is
-    persisted first: the count and the join then share one computation of it
-    (a lost cached block is recomputed from its lineage).
-    """
-    from pyspark import StorageLevel
-
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back (cuts the lineage)."""

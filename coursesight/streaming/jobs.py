@@ -69,8 +69,7 @@ def run_lecture_scorecard(spark: SparkSession, data_dir: str, source_dir: str, t
     vectors = read_table(spark, data_dir, "word_vectors")
     lexicon = weighted_lexicon(seeds_of(spark, data_dir, "ko"), vectors, "weight_by_word")
     reviews = _source(spark, "lecture_reviews", source_dir, files_per_trigger)
-    tokens = morphemes.apply(reviews.select("lecture_id", "comment"),
-                             {"tokens": morphemes.content_tokens("comment")})
+    tokens = reviews.select("lecture_id", "comment", morphemes.content_tokens("comment").alias("tokens"))
     scored = with_scores(tokens.select("lecture_id", "tokens"), "tokens", lexicon_map(lexicon))
     aggs = []
     for c in SCORE_COLUMNS:

@@ -111,5 +111,5 @@ def test_longest_prefix_tagging(spark):
     morphemes = MorphemeDictionary.from_table(spark.createDataFrame(
         [("강의", "NNG"), ("강", "NNG"), ("좋", "VA"), ("가", "JKS")], "surface string, tag string"))
     docs = spark.createDataFrame([("강의가 좋아요",), ("없는말 강",), (None,), ("",)], "text string")
-    got = [r["t"] for r in morphemes.apply(docs, {"t": morphemes.content_tokens("text")}).collect()]
+    got = [r["t"] for r in docs.withColumns({"t": morphemes.content_tokens("text")}).collect()]
     assert got == [["강의", "좋"], ["강"], [], []]

@@ -1,54 +1,28 @@
-"""The long-form (join) tagging path agrees with the literal path."""
-
-from __future__ import annotations
-
-import os
-
-from coursesight.operators.morphology import CONTENT_TAGS, NOUN_TAGS, MorphemeDictionary
-from coursesight.sources.tables import read_table
-from tests.conftest import data_root
-
-
-def test_join_path_matches_literal_path(spark):
-    data_dir = os.path.join(data_root(), "odd")
-    morphemes = read_table(spark, data_dir, "morphemes")
-    literal = MorphemeDictionary.from_table(morphemes)
-    joined = MorphemeDictionary.from_table(morphemes, max_literal=0)
-    assert literal.literal and not joined.literal
-    reviews = read_table(spark, data_dir, "lecture_reviews").select("user_id", "created_at", "comment", "fetched_at")
-    spec = {"content": ("comment", CONTENT_TAGS), "nouns": ("comment", NOUN_TAGS), "all": ("comment", None)}
-
-    def rows(d):
-        out = d.with_tagged(reviews, spec).collect()
-        keyed = []
-        for r in out:
-            keyed.append((r["user_id"], r["created_at"], r["comment"], str(r["fetched_at"]),
-                          tuple(map(tuple, r["content"])), tuple(map(tuple, r["nouns"])),
-                          tuple(map(tuple, r["all"]))))
-        return sorted(keyed, key=repr)
-
-    assert rows(literal) == rows(joined)
-    words = reviews.selectExpr("explode(split(coalesce(comment, ''), ' ')) AS word").distinct()
-    a = sorted(map(tuple, literal.tag_vocabulary(words).collect()), key=repr)
-    b = sorted(map(tuple, joined.tag_vocabulary(words).collect()), key=repr)
-    assert a == b
-
-
-def test_join_scoring_matches_literal_scoring(spark):
-    from coursesight.functions.text import space_tokens
-    from coursesight.operators.aspects import SCORE_COLUMNS, lexicon_map, with_scores
-    from coursesight.plans.scorecards import seeds_of, weighted_lexicon
-
-    data_dir = os.path.join(data_root(), "odd")
-    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), read_table(spark, data_dir, "word_vectors"),
-                               "weight_by_vector", drop_stop_words=True).cache()
-    reviews = read_table(spark, data_dir, "course_reviews").select(
-        "review_id", "fetched_at", space_tokens("comment").alias("tokens"))
-    cols = ["review_id", "fetched_at", *SCORE_COLUMNS, "polarity"]
-
-    def rows(lookup):
-        return sorted((tuple(r) for r in with_scores(reviews, "tokens", lookup).select(*cols).collect()), key=repr)
-
-    literal, joined = lexicon_map(lexicon), lexicon_map(lexicon, max_literal=0)
-    assert literal.table is None and joined.table is not None
-    assert rows(literal) == rows(joined)
+"""Tagging and scoring with dictionaries far larger than the usual ones."""
+
+from coursesight.functions.text import space_tokens
+from coursesight.operators.aspects import SCORE_COLUMNS, lexicon_map, with_scores
+from coursesight.operators.morphology import MorphemeDictionary
+
+
+def test_large_dictionary_tags_in_batch_and_stream(spark, tmp_path):
+    surfaces = {f"w{i:x}": "NNG" if i % 2 else "VV" for i in range(3_000)}
+    morphemes = MorphemeDictionary.from_table(spark.createDataFrame(list(surfaces.items()), "surface string, tag string"))
+    texts = ["w1 w700 wzz  x\tw2f1-tail", "", None, "wbb7fff"]
+    expected = [[next(w[:n] for n in range(len(w), 0, -1) if w[:n] in surfaces) for w in (t or "").split()
+                 if any(w[:n] in surfaces for n in range(len(w) + 1))] for t in texts]
+    spark.createDataFrame(list(enumerate(texts)), "i int, t string").write.parquet(f"{tmp_path}/in")
+    columns = {"found": ("t", None)}
+    tagged = morphemes.with_tagged(spark.read.parquet(f"{tmp_path}/in"), columns)
+    assert [[x.surface for x in r.found] for r in tagged.orderBy("i").collect()] == expected
+    stream = morphemes.with_tagged(spark.readStream.schema("i int, t string").parquet(f"{tmp_path}/in"), columns)
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/c")
+             .trigger(availableNow=True).start(f"{tmp_path}/out"))
+    query.awaitTermination()
+    assert [[x.surface for x in r.found] for r in spark.read.parquet(f"{tmp_path}/out").orderBy("i").collect()] == expected
+
+
+def test_large_lexicon_scores(spark):
+    lexicon = spark.range(1_000).selectExpr("concat('s', id) AS word", *[f"double(id % {k + 2}) AS {c}" for k, c in enumerate(SCORE_COLUMNS)])
+    scored = with_scores(spark.createDataFrame([("s3 s999 none s3",)], "t string"), space_tokens("t"), lexicon_map(lexicon)).first()
+    assert [scored[c] for c in SCORE_COLUMNS] == [float(2 * (3 % k) + 999 % k) for k in range(2, 10)]
