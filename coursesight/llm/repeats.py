@@ -197,7 +197,8 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, text: str =
             yield _batch("doc bigint, start int, windows int", [doc[found], start[found], windows[found]])
 
     windows = (texts.join(by_doc.hint("shuffle_hash"), "doc")
-               .select("doc", F.col("text").cast("binary"), F.filter("runs", lambda r: r["extend"]).alias("runs"))
+               .select("doc", F.col("text").cast("binary"), F.filter("runs", lambda r: r["extend"]).alias("runs"),
+                       "row")  # not used, but without it the texts would be shuffled anew for this join
                .mapInArrow(tidy(extend), WINDOW)
                .repartition("h").sortWithinPartitions("h", "h2")
                .mapInArrow(tidy(judge_windows), "doc bigint, start int, windows int"))
