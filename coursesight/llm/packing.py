@@ -140,11 +140,11 @@ def pack_documents(documents: DataFrame, sequence_tokens: int = 1024, end_id: in
         end = end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
-        waiting: list[tuple[int | None, bytes]] = []  # documents with a rest to pack
+        waiting: list[tuple[int | None, bytes, int]] = []  # rests to pack: document, ids, the document's ids before them
         rests: list[tuple[int, int, int]] = []
 
-        def piece(key, ids, start, length, offset):
-            rows.append((key, start, length, ids[start * 4:(start + length) * 4], len(ids) // 4, sequence, offset))
+        def piece(key, ids, before, start, length, offset):
+            rows.append((key, before + start, length, ids[start * 4:(start + length) * 4], before + len(ids) // 4, sequence, offset))
 
         def packed() -> pa.RecordBatch:
             columns = list(zip(*rows)) or [()] * 7
@@ -172,11 +172,11 @@ def pack_documents(documents: DataFrame, sequence_tokens: int = 1024, end_id: in
                 total = len(ids) // 4
                 whole = total - total % sequence_tokens
                 for start in range(0, whole, sequence_tokens):
-                    piece(key, ids, start, sequence_tokens, 0)
+                    piece(key, ids, 0, start, sequence_tokens, 0)
                     sequence += 1
                 if total > whole:
-                    rests.append((len(waiting), whole, total - whole))
-                    waiting.append((key, ids))
+                    rests.append((len(waiting), 0, total - whole))
+                    waiting.append((key, ids[whole * 4:], whole))
                 if len(rests) >= REST_WINDOW:
                     yield from flush()
                 if len(rows) >= _ROWS:

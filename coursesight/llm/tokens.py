@@ -22,6 +22,7 @@ _CUT = re.compile(r" (?=\S)")
 _NO_CUT = re.compile(rb" (?:[\x00-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2[\x80\x81]|\xe3\x80\x80|\Z)")
 _REMEMBERED_PIECES = 600_000  # about 100 MB
 _LONGEST_REMEMBERED = 48      # bytes
+_TOGETHER = 1000              # pieces encoded at once; the tokenizer's own records of them are large
 
 
 def tokenizer_path(path: str | None) -> str:
@@ -97,9 +98,10 @@ class Encoder:
 
     def _add(self, known: dict[bytes, bytes], prefix: str, pieces: set[bytes]) -> None:
         new = list(pieces - known.keys())
-        encoded = self.tokenizer.encode_batch_fast([prefix + p.decode() for p in new], add_special_tokens=False)
-        for piece, found in zip(new, encoded):
-            known[piece] = struct.pack(f"<{len(found)}I", *found.ids)
+        for part in (new[i:i + _TOGETHER] for i in range(0, len(new), _TOGETHER)):
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast([prefix + p.decode() for p in part], add_special_tokens=False)):
+                ids = found.ids
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _solid(line: bytes) -> bool:
