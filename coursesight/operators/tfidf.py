@@ -1,7 +1,7 @@
 """TF-IDF in long form: (document, term) rows weighted with a document-frequency join.
 
-Term frequencies are computed inside each document row (no shuffle); document
-frequencies are one aggregate per term.  The document-frequency table is
+Terms are counted per document, inside the task that reads it, and kept; document
+frequencies are one aggregate over those counts.  The document-frequency table is
 joined back by term: broadcast when its measured size allows, else a shuffle
 join that adaptive execution splits for hot terms.  Two weightings:
 
@@ -15,24 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursesight.functions.text import col_of
-
-
-def term_counts(tokens) -> Column:
-    """array<struct<term, tf>> of the distinct terms of an array, in first-seen order."""
-    t = col_of(tokens)
-    return F.transform(F.array_distinct(t), lambda w: F.struct(
-        w.alias("term"), F.size(F.filter(t, lambda x: x == w)).cast("long").alias("tf")))
+from coursesight.session import checkpoint_root
 
 
 def document_terms(docs: DataFrame, keys: list[str], tokens: str) -> DataFrame:
     """(keys..., term, tf): one row per distinct term of each document row."""
-    exploded = docs.select(*keys, F.explode(term_counts(tokens)).alias("t"))
-    return exploded.select(*keys, F.col("t.term").alias("term"), F.col("t.tf").alias("tf"))
+    rows = docs.select(*keys, F.monotonically_increasing_id().alias("_row"), F.col(tokens).alias("_tokens"))
+    return (rows.select(*keys, "_row", F.explode("_tokens").alias("term"))
+            .groupBy("_row", *keys, "term").agg(F.count(F.lit(1)).alias("tf")).drop("_row"))
 
 
 def with_idf(doc_terms: DataFrame, n_docs: Column, smooth: bool) -> DataFrame:
     """Add ``weight`` = tf * idf to (…, term, tf) rows, one row per (document, term)."""
+    checkpoint_root(doc_terms.sparkSession)
+    doc_terms = doc_terms.checkpoint()  # read twice: the terms are counted once
     df = doc_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((n_docs + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
     if smooth:

@@ -1,4 +1,4 @@
-"""Word vectors: cosine neighbours, seed weights and Word2Vec fitting.
+"""Word vectors: cosine neighbours, seed weights and fitting.
 
 Exact nearest neighbours compare every query with every candidate.  The query
 side here is a seed lexicon (a fixed, size-checked table), so it is packed once
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursesight.operators.lookup import array_value
+from coursesight.session import checkpoint_root
 
 
 def norm(v) -> Column:
@@ -104,21 +105,34 @@ def scalar_int(df: DataFrame, agg: Column) -> int:
     return int(value or 0)
 
 
-def fit_word2vec(token_lists: DataFrame, tokens: str, dim: int, seed: int,
-                 min_count: int = 1, num_partitions: int = 1, max_iter: int = 1,
-                 window_size: int = 5) -> DataFrame:
-    """Fit Word2Vec on a column of token arrays and return (word, vector array<double>).
+def _signs(word: Column, dim: int, seed: int) -> list[Column]:
+    """``dim`` pseudo-random signs (1 or -1) of a word, from the bits of its hashes."""
+    hashes = [F.xxhash64(F.lit(seed + i), word) for i in range(-(-dim // 64))]
+    return [F.lit(1) - F.lit(2) * F.shiftrightunsigned(hashes[j // 64], j % 64).bitwiseAND(F.lit(1)) for j in range(dim)]
 
-    ``num_partitions`` trades repeatability for parallel training: with more
-    partitions each one trains on a share and Spark ML merges the updates in
-    the order shuffle blocks arrive, so the same seed no longer gives
-    bit-identical vectors.  One partition (the default of the jobs) repeats.
+
+def fit_word_vectors(token_lists: DataFrame, tokens: str, dim: int, seed: int, window: int = 5) -> DataFrame:
+    """Fit vectors on a column of token arrays and return (word, vector array<double>).
+
+    Random indexing: every word has a random signature of signs, and a word's vector
+    is the mean signature of the words up to ``window`` places around it, less the mean
+    over the whole corpus.  Words that share contexts get similar vectors.  Signatures
+    are summed as whole numbers, so the same seed gives the same vectors however the rows
+    are partitioned.  Every token is kept; one that never has a neighbour gets a zero vector.
     """
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
-
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol=tokens,
-                     outputCol="_w2v", numPartitions=num_partitions, maxIter=max_iter,
-                     windowSize=window_size).fit(token_lists.select(tokens))
-    return model.getVectors().select(
-        F.col("word"), vector_to_array("vector", "float64").alias("vector"))
+    t = F.col(tokens)
+    near = lambda i: F.concat(F.slice(t, F.greatest(i + 1 - window, F.lit(1)), F.least(i, F.lit(window))),
+                              F.slice(t, i + 2, F.lit(window)))
+    found = (token_lists.where(F.size(t) > 0)
+             .select(F.explode(F.transform(t, lambda w, i: F.struct(w.alias("word"), near(i).alias("near")))).alias("x"))
+             .select("x.word", F.explode_outer("x.near").alias("context")).where("word is not null"))
+    pairs = found.groupBy("word", "context").agg(F.count("context").alias("n"))
+    sums = pairs.groupBy("word").agg(
+        F.sum("n").alias("n"),
+        F.array(*[F.sum(F.col("n") * sign) for sign in _signs(F.col("context"), dim, seed)]).alias("sums"))
+    checkpoint_root(token_lists.sparkSession)
+    sums = sums.checkpoint()
+    total = sums.agg(F.sum("n"), *[F.sum(F.col("sums")[j]) for j in range(dim)]).first()  # one row of sums
+    means = F.array(*[F.lit(float(s) / total[0] if total[0] else 0.0) for s in total[1:]])
+    vector = F.when(F.col("n") > 0, F.zip_with("sums", means, lambda s, m: s / F.col("n") - m))
+    return sums.select("word", F.coalesce(vector, F.array_repeat(F.lit(0.0), dim)).alias("vector"))

@@ -130,24 +130,30 @@ def topic_terms(spark: SparkSession, data_dir: str, language: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_terms").where(F.col("language") == language).select("term")
 
 
+def english_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five tags per English course; writes nothing."""
+    docs = english_documents(spark, data_dir)
+    return pick_tags(docs, candidate_weights(docs), topic_terms(spark, data_dir, "en"))
+
+
 def course_tags_en(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five tags per English course; written as a table and as CSV with a header."""
     out = output_root(spark, data_dir, out_dir)
-    docs = english_documents(spark, data_dir).cache()
-    tags = pick_tags(docs, candidate_weights(docs), topic_terms(spark, data_dir, "en"))
-    tags = write_parquet(tags, f"{out}/course_tags_en")
-    docs.unpersist()
+    tags = write_parquet(english_tags(spark, data_dir), f"{out}/course_tags_en")
     write_csv(tags, f"{out}/course_tags_en_csv")
     return tags
 
 
+def korean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five tags per Korean course; writes nothing."""
+    docs = korean_documents(spark, data_dir)
+    return pick_tags(docs, candidate_weights(docs), topic_terms(spark, data_dir, "ko"))
+
+
 def course_tags_ko(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five tags per Korean course; written as UTF-8 CSV with a byte-order mark."""
     out = output_root(spark, data_dir, out_dir)
-    docs = korean_documents(spark, data_dir).cache()
-    tags = pick_tags(docs, candidate_weights(docs), topic_terms(spark, data_dir, "ko"))
-    tags = write_parquet(tags, f"{out}/course_tags_ko")
-    docs.unpersist()
+    tags = write_parquet(korean_tags(spark, data_dir), f"{out}/course_tags_ko")
     write_csv(tags, f"{out}/course_tags_ko_csv", bom=True)
     return tags
 
@@ -220,31 +226,31 @@ def title_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ranked.select("term", "rank", "total_count", "doc_count")
 
 
+def course_review_tokens_of(reviews: DataFrame, tokens: Column) -> DataFrame:
+    """Occurrences of each token per course."""
+    return (spread(reviews).select("course_id", F.explode(tokens).alias("token"))
+            .groupBy("course_id", "token").agg(F.count(F.lit(1)).alias("count")))
+
+
 def course_review_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Occurrences of each lower-cased, non-stop-word token per course."""
-    reviews = spread(read_table(spark, data_dir, "course_reviews"))
-    toks = reviews.select("course_id", F.explode(remove_stop_words(lower_tokens("comment"))).alias("token"))
-    return toks.groupBy("course_id", "token").agg(F.count(F.lit(1)).alias("count"))
+    return course_review_tokens_of(read_table(spark, data_dir, "course_reviews"), remove_stop_words(lower_tokens("comment")))
 
 
 def hashed_review_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         buckets: int = 10_000) -> DataFrame:
     """Per course, term counts hashed into ``buckets`` buckets (MurmurHash3, seed 42).
 
-    Spark ML's ``HashingTF`` hashes each review row; its sparse vectors are read
-    through their JSON form and summed per course.
+    Tokens are counted per course first; Spark ML's ``HashingTF`` then hashes each
+    course's distinct tokens once.
     """
     from pyspark.ml.feature import HashingTF
 
-    reviews = spread(read_table(spark, data_dir, "course_reviews")).select(
-        "course_id", lower_tokens("comment").alias("tokens"))
-    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets).transform(reviews)
-    sparse = F.from_json(F.to_json(F.struct("tf")), "struct<tf: struct<indices: array<int>, values: array<double>>>")
-    pairs = hashed.select("course_id", F.explode(F.arrays_zip(
-        sparse["tf"]["indices"].alias("bucket"), sparse["tf"]["values"].alias("n"))).alias("p"))
-    return (pairs.groupBy("course_id", F.col("p.bucket").alias("bucket"))
-            .agg(F.sum("p.n").cast("bigint").alias("term_count"))
-            .where(F.col("term_count") > 0))
+    counts = course_review_tokens_of(read_table(spark, data_dir, "course_reviews"), lower_tokens("comment"))
+    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets).transform(
+        counts.withColumn("tokens", F.array("token")))
+    return (hashed.groupBy("course_id", F.unwrap_udt("tf")["indices"][0].alias("bucket"))
+            .agg(F.sum("count").alias("term_count")))
 
 
 def skill_word_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursesight.plans.keywords import course_tags_en, course_tags_ko
-from coursesight.session import output_root, write_parquet
+from coursesight.plans.keywords import english_tags, korean_tags
+from coursesight.session import checkpoint_root, output_root, write_parquet
 from coursesight.sources.csv import write_csv
 from coursesight.sources.tables import read_table
 
@@ -22,9 +22,9 @@ SLOT_WEIGHTS = (3.0, 2.5, 2.0, 1.5, 1.0)
 TOP_N = 5
 
 
-def course_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def course_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags of English and Korean courses together."""
-    return course_tags_en(spark, data_dir, out_dir).unionByName(course_tags_ko(spark, data_dir, out_dir))
+    return english_tags(spark, data_dir).unionByName(korean_tags(spark, data_dir))
 
 
 def weighted_tags(enrolments: DataFrame, tags: DataFrame, platform: str = "udemy") -> DataFrame:
@@ -50,7 +50,8 @@ def tag_totals(weighted: DataFrame) -> DataFrame:
 
 def user_tag_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each user's total weight per tag over all enrolled, tagged courses."""
-    weighted = weighted_tags(read_table(spark, data_dir, "enrolments"), course_tags(spark, data_dir, out_dir))
+    checkpoint_root(spark)
+    weighted = weighted_tags(read_table(spark, data_dir, "enrolments"), course_tags(spark, data_dir).checkpoint())
     return tag_totals(weighted).select("user_id", "name", "tag", "weight")
 
 
@@ -72,7 +73,8 @@ def profiles_of(weighted: DataFrame, n: int = TOP_N) -> DataFrame:
 def user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five interest tags per user; written as UTF-8 CSV with a byte-order mark and header."""
     out = output_root(spark, data_dir, out_dir)
-    weighted = weighted_tags(read_table(spark, data_dir, "enrolments"), course_tags(spark, data_dir, out_dir))
+    checkpoint_root(spark)
+    weighted = weighted_tags(read_table(spark, data_dir, "enrolments"), course_tags(spark, data_dir).checkpoint())
     profiles = write_parquet(profiles_of(weighted), f"{out}/user_profiles")
     write_csv(profiles, f"{out}/user_profiles_csv", bom=True)
     return profiles

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from coursesight.functions.text import english_stop_words, parse_number, remove_stop_words, space_tokens
 from coursesight.operators.aspects import course_ratings, lexicon_map, lexicon_weights, with_scores
 from coursesight.operators.morphology import CONTENT_TAGS, MorphemeDictionary
-from coursesight.operators.vectors import fit_word2vec, seed_weights, similarity_pairs, top_neighbours
+from coursesight.operators.vectors import fit_word_vectors as fit_vectors, seed_weights, similarity_pairs, top_neighbours
 from coursesight.session import output_root, spread, write_parquet
 from coursesight.sources.csv import strip_column_names, write_csv
 from coursesight.sources.tables import read_table
@@ -74,6 +74,13 @@ def lecture_scorecard_from(spark: SparkSession, data_dir: str, tokens: DataFrame
             .withColumn("lecture_type", F.lit("INFLEARN")).select(*LECTURE_COLUMNS))
 
 
+def rated_lectures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lecture scorecard with the supplied word vectors; writes nothing."""
+    vectors = read_table(spark, data_dir, "word_vectors")
+    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "ko"), vectors, "weight_by_word")
+    return lecture_scorecard_from(spark, data_dir, lecture_tokens(spark, data_dir), lexicon)
+
+
 def lecture_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate each reviewed lecture on four aspects from its review text.
 
@@ -81,40 +88,29 @@ def lecture_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
     table (overwriting) and a CSV copy with a header.
     """
     out = output_root(spark, data_dir, out_dir)
-    tokens = lecture_tokens(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    vectors = read_table(spark, data_dir, "word_vectors")
-    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "ko"), vectors, "weight_by_word")
-    card = write_parquet(lecture_scorecard_from(spark, data_dir, tokens, lexicon),
-                         f"{out}/lecture_scorecard")
-    tokens.unpersist()
+    card = write_parquet(rated_lectures(spark, data_dir), f"{out}/lecture_scorecard")
     write_csv(card, f"{out}/lecture_scorecard_csv")
     return card
 
 
-def fitted_lecture_vectors(spark: SparkSession, data_dir: str, tokens: DataFrame,
-                           seed: int, num_partitions: int = 1) -> DataFrame:
-    return fit_word2vec(tokens, "tokens", dim=100, seed=seed, min_count=1,
-                        num_partitions=num_partitions)
-
-
 def fit_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     seed: int = 7, num_partitions: int = 1) -> DataFrame:
-    """100-dimensional Word2Vec over the content-word tokens of every lecture review.
+                     seed: int = 7) -> DataFrame:
+    """100-dimensional vectors fitted on the content-word tokens of every lecture review.
 
     Every token is kept however rare.  Writes the vectors as a table.
     """
     out = output_root(spark, data_dir, out_dir)
     tokens = lecture_tokens(spark, data_dir)
-    vectors = fitted_lecture_vectors(spark, data_dir, tokens, seed, num_partitions)
+    vectors = fit_vectors(tokens, "tokens", dim=100, seed=seed)
     return write_parquet(vectors, f"{out}/lecture_word_vectors_{seed}")
 
 
 def lecture_scorecard_fitted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             seed: int = 7, num_partitions: int = 1) -> DataFrame:
+                             seed: int = 7) -> DataFrame:
     """Lecture scorecard whose seed weights come from vectors fitted on the review tokens."""
     out = output_root(spark, data_dir, out_dir)
     tokens = lecture_tokens(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    vectors = write_parquet(fitted_lecture_vectors(spark, data_dir, tokens, seed, num_partitions),
+    vectors = write_parquet(fit_vectors(tokens, "tokens", dim=100, seed=seed),
                             f"{out}/lecture_word_vectors_{seed}")
     lexicon = weighted_lexicon(seeds_of(spark, data_dir, "ko"), vectors, "weight_by_word")
     card = write_parquet(lecture_scorecard_from(spark, data_dir, tokens, lexicon),
@@ -124,9 +120,9 @@ def lecture_scorecard_fitted(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def similar_words_fitted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         seed: int = 7, num_partitions: int = 1) -> DataFrame:
+                         seed: int = 7) -> DataFrame:
     """Nearest fitted-vocabulary words of each Korean seed (k = characters of the seed)."""
-    vectors = fit_word_vectors(spark, data_dir, out_dir, seed, num_partitions)
+    vectors = fit_vectors(lecture_tokens(spark, data_dir), "tokens", dim=100, seed=seed).checkpoint()
     seeds = seeds_of(spark, data_dir, "ko").select("word").distinct()
     queries = vectors.join(seeds, "word", "left_semi")
     max_k = _max_length(seeds)
@@ -156,6 +152,14 @@ def course_scorecard_from(spark: SparkSession, data_dir: str, reviews: DataFrame
             .withColumnRenamed("course_id", "lecture_udemy_id").select(*COURSE_COLUMNS))
 
 
+def rated_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course scorecard with the supplied word vectors; writes nothing."""
+    vectors = read_table(spark, data_dir, "word_vectors")
+    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), vectors, "weight_by_vector",
+                               drop_stop_words=True)
+    return course_scorecard_from(spark, data_dir, course_review_rows(spark, data_dir, catalogued_only=True), lexicon)
+
+
 def course_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate each reviewed, catalogued course on four aspects from whitespace tokens.
 
@@ -165,18 +169,13 @@ def course_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes the scorecard as a table and as CSV with a header.
     """
     out = output_root(spark, data_dir, out_dir)
-    reviews = course_review_rows(spark, data_dir, catalogued_only=True)
-    vectors = read_table(spark, data_dir, "word_vectors")
-    lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), vectors, "weight_by_vector",
-                               drop_stop_words=True)
-    card = write_parquet(course_scorecard_from(spark, data_dir, reviews, lexicon),
-                         f"{out}/course_scorecard")
+    card = write_parquet(rated_courses(spark, data_dir), f"{out}/course_scorecard")
     write_csv(card, f"{out}/course_scorecard_csv")
     return card
 
 
 def course_scorecard_fitted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            seed: int = 7, num_partitions: int = 1) -> DataFrame:
+                            seed: int = 7) -> DataFrame:
     """Course scorecard with 10-dimensional vectors fitted on the kept reviews' tokens.
 
     The vectors are trained on the token lists after stop-word removal of the
@@ -187,7 +186,7 @@ def course_scorecard_fitted(spark: SparkSession, data_dir: str, out_dir: str | N
     reviews = reviews.persist(StorageLevel.MEMORY_AND_DISK)
     corpus = reviews.select(remove_stop_words(space_tokens("comment")).alias("tokens"))
     vectors = write_parquet(
-        fit_word2vec(corpus, "tokens", dim=10, seed=seed, min_count=1, num_partitions=num_partitions),
+        fit_vectors(corpus, "tokens", dim=10, seed=seed),
         f"{out}/course_word_vectors_{seed}")
     lexicon = weighted_lexicon(seeds_of(spark, data_dir, "en"), vectors, "weight_by_vector",
                                drop_stop_words=True)
@@ -241,10 +240,10 @@ def _max_length(words: DataFrame) -> int:
 def combined_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both sites' scorecards as one serving table keyed by course and platform."""
     out = output_root(spark, data_dir, out_dir)
-    lectures = lecture_scorecard(spark, data_dir, out_dir).select(
+    lectures = rated_lectures(spark, data_dir).select(
         F.col("lecture_id").alias("course_id"), "lecture_type", "level", "teaching_quality",
         "reference", "practice", "good", "bad", "rating")
-    courses = course_scorecard(spark, data_dir, out_dir).select(
+    courses = rated_courses(spark, data_dir).select(
         F.col("lecture_udemy_id").alias("course_id"), F.lit("UDEMY").alias("lecture_type"), "level",
         "teaching_quality", "reference", "practice", "good", "bad", "rating")
     return write_parquet(lectures.unionByName(courses), f"{out}/serving_scorecard")
@@ -252,16 +251,16 @@ def combined_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def course_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One display row per English course: title, aspect ratings, counts and five tags."""
-    from coursesight.plans.keywords import course_tags_en
+    from coursesight.plans.keywords import english_tags
 
     courses = read_table(spark, data_dir, "courses").where(F.col("language") == "English")
     titles = courses.groupBy("id").agg(
         F.min_by("title", F.struct("category", "subcategory")).alias("title"))
-    card = course_scorecard(spark, data_dir, out_dir)
+    card = rated_courses(spark, data_dir)
     best = card.groupBy(F.col("lecture_udemy_id").alias("id")).agg(F.max_by(
         F.struct("level", "teaching_quality", "reference", "practice", "good", "bad"),
         F.struct(F.col("rating").isNotNull(), F.col("rating"))).alias("s"))
-    tags = course_tags_en(spark, data_dir, out_dir)
+    tags = english_tags(spark, data_dir)
     return (titles.join(best, "id", "left").join(tags, "id", "left")
             .select("id", "title", "s.level", "s.teaching_quality", "s.reference", "s.practice",
                     "s.good", "s.bad", *[f"topword{i}" for i in range(1, 6)]))

@@ -108,7 +108,7 @@ def test_profiles_match_brute_force(spark, out_dir):
     got = {r["user_id"]: tuple(r)[1:] for r in profiles.user_profiles(spark, data_dir, out_dir).collect()}
     weights = {(r["user_id"], r["name"], r["tag"]): r["weight"]
                for r in profiles.user_tag_weights(spark, data_dir, out_dir).collect()}
-    tags = profiles.course_tags(spark, data_dir, out_dir).toPandas()
+    tags = profiles.course_tags(spark, data_dir).toPandas()
     enrol = read_table(spark, data_dir, "enrolments").toPandas()
     totals, expected = brute_force_profiles(enrol, tags)
     assert got == expected
