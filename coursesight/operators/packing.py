@@ -2,28 +2,24 @@
 
 Keys are visited in ascending order; each key's whole group joins the open
 chunk, and the chunk closes as soon as it holds at least ``threshold`` rows.
-The rule is sequential (where a chunk ends depends on where the previous one
-ended), so it is evaluated as a parallel scan with speculation:
-
-1. Per-key counts are range-partitioned by key, sorted, and checkpointed.
-2. Every partition simulates the rule from a guessed entry carry (rows already
-   in the open chunk when the partition starts) and reports its exit carry and
-   the number of chunks it closes.  Only these per-partition summaries (one
-   row per partition) reach the driver.
-3. Each partition's entry becomes its predecessor's exit; partitions are
-   re-simulated until the entries stop changing.  After round ``r`` the first
-   ``r`` entries are exact, so it ends after at most one round per partition,
-   and in practice after two or three because chunk boundaries re-synchronise.
-4. A final pass numbers the chunks from the exact entries and closed counts.
-
-No step gathers all keys into one task.
+Where a chunk ends depends on where the one before it ended, so the rule is
+evaluated in two passes over per-key counts, however many partitions there are:
+
+1. Every range partition works out how it would end for each number of rows that
+   the open chunk may hold when the partition starts.  Chunks that start at
+   different keys soon end at the same ones, so few outcomes differ; only these
+   reach the driver, which follows them from partition to partition.
+2. Every partition numbers its chunks from the state it is then known to start in.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from functools import partial
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,40 +28,55 @@ from coursesight.session import checkpoint_root, ship_by_value
 
 ship_by_value(__name__)
 
-_SUMMARY_SCHEMA = "part int, exit_carry long, closed long"
+_OUTCOME_SCHEMA = "part int, least long, left long, closed long"
 _ASSIGN_SCHEMA = "key long, chunk int, row_count long"
 
 
-def _simulate(batches: Iterator[pd.DataFrame], entries: dict, offsets: dict | None,
-              threshold: int) -> Iterator[pd.DataFrame]:
-    part = None
-    carry = 0
-    closed = 0
-    for batch in batches:
-        if batch.empty:
-            continue
-        if part is None:
-            part = int(batch["part"].iloc[0])
-            carry = int(entries.get(part, 0))
-        chunks = []
-        for n in batch["row_count"].to_numpy():
-            chunks.append(closed)
-            carry += int(n)
-            if carry >= threshold:
-                closed += 1
-                carry = 0
-        if offsets is not None:
-            yield pd.DataFrame({
-                "key": batch["key"].astype("int64"),
-                "chunk": (pd.Series(chunks, dtype="int64") + offsets[part]).astype("int32").to_numpy(),
-                "row_count": batch["row_count"].astype("int64"),
-            })
-    if offsets is None and part is not None:
-        yield pd.DataFrame({"part": [part], "exit_carry": [carry], "closed": [closed]})
+def _whole(batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, np.ndarray] | None:
+    """A partition's keys with their counts, and the rows held by its first 0, 1, 2, ... keys."""
+    found = [batch for batch in batches if len(batch)]
+    if not found:
+        return None
+    rows = pd.concat(found, ignore_index=True)
+    return rows, np.concatenate(([0], np.cumsum(rows["row_count"].to_numpy())))
+
+
+def _outcomes(batches: Iterator[pd.DataFrame], threshold: int) -> Iterator[pd.DataFrame]:
+    """For open chunks of at least ``least`` rows: rows ``left`` in the last chunk, and chunks ``closed``.
+    If none is closed, the rows left add to those of the open chunk."""
+    if (partition := _whole(batches)) is None:
+        return
+    rows, held = partition
+    n = len(rows)
+    after = np.searchsorted(held, held + threshold).tolist()  # keys read when a chunk closes that starts here
+    left, closed = (held[n] - held).tolist(), [0] * (n + 1)
+    for i in range(n, -1, -1):
+        if after[i] <= n:
+            left[i], closed[i] = left[after[i]], closed[after[i]] + 1
+    found = [(0, left[0], 0)] if after[0] > n else []
+    for i in range(min(n, after[0]), 0, -1):
+        if not found or found[-1][1:] != (left[i], closed[i] + 1):
+            found.append((max(0, threshold - int(held[i])), left[i], closed[i] + 1))
+    yield pd.DataFrame(found, columns=["least", "left", "closed"]).assign(part=int(rows["part"][0]))[
+        ["part", "least", "left", "closed"]]
+
+
+def _assign(batches: Iterator[pd.DataFrame], entries: dict[int, tuple[int, int]],
+            threshold: int) -> Iterator[pd.DataFrame]:
+    if (partition := _whole(batches)) is None:
+        return
+    rows, held = partition
+    carry, number = entries[int(rows["part"][0])]
+    ends, at = [], np.searchsorted(held, threshold - carry)
+    while at <= len(rows):
+        ends.append(at)
+        at = np.searchsorted(held, held[at] + threshold)
+    chunks = number + np.searchsorted(np.array(ends, np.int64), np.arange(len(rows)), side="right")
+    yield pd.DataFrame({"key": rows["key"], "chunk": chunks.astype("int32"), "row_count": rows["row_count"]})
 
 
 def pack_groups(counts: DataFrame, key: str, count: str, threshold: int,
-                partitions: int | None = None, max_rounds: int | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Assign each key of ``counts`` (one row per key) to a chunk numbered from 1.
 
     Returns (key, chunk, row_count) under the original key name.
@@ -81,30 +92,13 @@ def pack_groups(counts: DataFrame, key: str, count: str, threshold: int,
               .withColumn("part", F.spark_partition_id())
               .checkpoint())
 
-    entries: dict[int, int] = {p: 0 for p in range(n_parts)}
-    rounds = max_rounds or n_parts + 1
-    summaries: dict[int, tuple[int, int]] = {}
-    for _ in range(rounds):
-        rows = ranged.mapInPandas(
-            partial(_simulate, entries=dict(entries), offsets=None, threshold=threshold),
-            _SUMMARY_SCHEMA).collect()
-        summaries = {r["part"]: (r["exit_carry"], r["closed"]) for r in rows}
-        new_entries: dict[int, int] = {}
-        carry = 0
-        for p in range(n_parts):
-            new_entries[p] = carry
-            carry = summaries[p][0] if p in summaries else carry
-        if new_entries == entries:
-            break
-        entries = new_entries
-    else:
-        raise RuntimeError("group packing did not converge")
-
-    offsets: dict[int, int] = {}
-    total = 1
-    for p in range(n_parts):
-        offsets[p] = total
-        total += summaries[p][1] if p in summaries else 0
-    assigned = ranged.mapInPandas(
-        partial(_simulate, entries=dict(entries), offsets=offsets, threshold=threshold), _ASSIGN_SCHEMA)
+    outcomes = defaultdict(list)
+    for r in ranged.mapInPandas(partial(_outcomes, threshold=threshold), _OUTCOME_SCHEMA).collect():
+        outcomes[r.part].append((r.least, r.left, r.closed))
+    entries, carry, number = {}, 0, 1
+    for part in sorted(outcomes):
+        entries[part] = carry, number
+        _, left, closed = outcomes[part][bisect_right(outcomes[part], carry, key=lambda o: o[0]) - 1]
+        carry, number = left if closed else carry + left, number + closed
+    assigned = ranged.mapInPandas(partial(_assign, entries=entries, threshold=threshold), _ASSIGN_SCHEMA)
     return assigned.withColumnRenamed("key", key)

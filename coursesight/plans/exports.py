@@ -76,5 +76,7 @@ def pack_review_chunks(spark: SparkSession, data_dir: str, out_dir: str | None =
                            f"{out}/review_chunk_map_{threshold}")
     placed = reviews.join(chunks.select("course_id", "chunk"), "course_id")
     placed = placed.withColumn("comment", strip_commas("comment"))
+    # Rows of a chunk lie together, so a task writes to few chunks; a large course is still split.
+    placed = placed.repartitionByRange("chunk", "review_id")
     placed.write.mode("overwrite").partitionBy("chunk").parquet(f"{out}/review_chunks_{threshold}")
     return chunks
