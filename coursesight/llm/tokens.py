@@ -12,15 +12,18 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _CUT = re.compile(r" (?=\S)")
 # A space before white space, as UTF-8 (a few other characters may match too), or at the end.
 _NO_CUT = re.compile(rb" (?:[\x00-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2[\x80\x81]|\xe3\x80\x80|\Z)")
-_REMEMBERED_PIECES = 600_000  # about 100 MB
+_REMEMBERED_PIECES = 400_000  # about 70 MB
 _LONGEST_REMEMBERED = 48      # bytes
 _TOGETHER = 1000              # pieces encoded at once; the tokenizer's own records of them are large
 
@@ -39,6 +42,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary_size = self.tokenizer.get_vocab_size()
+        self.line_feed, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         # Piece -> its ids as little-endian unsigned 32-bit integers: with a space before it, and without.
         self.spaced: dict[bytes, bytes] = {}
         self.plain: dict[bytes, bytes] = {}
@@ -61,7 +65,7 @@ class Encoder:
             store.pop(piece, None)
         return found
 
-    def forget(self, but: int = _REMEMBERED_PIECES // 8) -> None:
+    def forget(self, but: int = _REMEMBERED_PIECES // 6) -> None:
         """Keep some pieces only, those that came first: most frequent ones are among them.
         Tasks end with this, as idle workers keep their memory."""
         self.spaced = dict(islice(self.spaced.items(), but))
@@ -80,11 +84,10 @@ class Encoder:
         for piece in spaced:
             if piece.isalpha():
                 continue
-            first, *more = lines = piece.split(b"\n")
-            if more and not all(map(_solid, lines)):
-                first, more = piece, []
-            follows = [x for line in more for x in (b"\n", line)]
-            if first[-1:] in (b".", b",") and first[:-1].isalpha():
+            first, follows = piece, []
+            if b"\n" in piece and all(map(_solid, lines := piece.split(b"\n"))):
+                first, follows = lines[0], [x for line in lines[1:] for x in (b"\n", line)]
+            if first.endswith((b".", b",")) and first[:-1].isalpha():
                 first, follows = first[:-1], [first[-1:], *follows]
             if follows:
                 parts[piece] = first, follows
@@ -99,9 +102,22 @@ class Encoder:
     def _add(self, known: dict[bytes, bytes], prefix: str, pieces: set[bytes]) -> None:
         new = list(pieces - known.keys())
         for part in (new[i:i + _TOGETHER] for i in range(0, len(new), _TOGETHER)):
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast([prefix + p.decode() for p in part], add_special_tokens=False)):
-                ids = found.ids
-                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            known.update(zip(part, self._ids([p.decode() for p in part], prefix)))
+
+    def _ids(self, pieces: list[str], prefix: str) -> Iterator[bytes]:
+        """Ids of each piece, with the prefix before it.
+
+        Pieces without white space are encoded as the lines of one text: a line feed
+        between them is always a token of its own.
+        """
+        lines = f"\n{prefix}" + f"\n{prefix}".join(pieces)
+        one_text = lines.split() == pieces
+        found = self.tokenizer.encode_batch_fast([lines] if one_text else [prefix + p for p in pieces], add_special_tokens=False)
+        if not one_text:
+            return (struct.pack(f"<{len(e)}I", *e.ids) for e in found)
+        ids = np.array(found[0].ids, "<u4")
+        starts, ids = (np.flatnonzero(ids == self.line_feed) * 4).tolist(), ids.tobytes()
+        return (ids[a + 4:b] for a, b in zip(starts, [*starts[1:], len(ids)]))
 
 
 def _solid(line: bytes) -> bool:
