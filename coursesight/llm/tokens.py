@@ -100,7 +100,14 @@ class Encoder:
             (self.plain, p) for p in plain if len(p) > _LONGEST_REMEMBERED]
 
     def _add(self, known: dict[bytes, bytes], prefix: str, pieces: set[bytes]) -> None:
-        new = list(pieces - known.keys())
+        tokenize = self.tokenizer.model.tokenize
+        new, word = [], prefix.replace(" ", "\u0120")  # how byte-level vocabularies write a space
+        for piece in pieces - known.keys():
+            if piece.isalpha():  # A-Z only: one word to the split pattern, so the model can have it as it is
+                ids = [token.id for token in tokenize(word + piece.decode())]
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                new.append(piece)
         for part in (new[i:i + _TOGETHER] for i in range(0, len(new), _TOGETHER)):
             known.update(zip(part, self._ids([p.decode() for p in part], prefix)))
 
