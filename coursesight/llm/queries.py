@@ -8,9 +8,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursesight.llm.byte_pairs import decode_ids, encode_texts
 from coursesight.llm.mixing import mix_sources
 from coursesight.llm.nearest import nearest_vectors
 from coursesight.llm.packing import pack_documents
+from coursesight.llm.phrases import collocations
 from coursesight.llm.quality import LEAST_QUALITY, judge_quality
 from coursesight.llm.repeats import remove_repeats
 from coursesight.llm.simhash import near_duplicate_groups
@@ -79,3 +81,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, and whether to keep it."""
     judged = judge_quality(_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text"), _table(spark, data_dir, "labels"))
     return judged.select("row.doc_id", "evidence", "site_quality", "quality", (F.col("quality") >= LEAST_QUALITY).alias("keep"))
+
+
+def mined_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that belong together most."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text encoded and decoded again: number of ids, and digests of the ids and of the decoded bytes."""
+    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return decode_ids(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
