@@ -20,11 +20,11 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate, chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType
 
@@ -37,9 +37,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CUT = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 _SIGNS = frozenset(".,;:!?)")
-_REMEMBERED = 600_000         # words, about 100 MB
+_REMEMBERED = 400_000         # words, about 80 MB
 _LONGEST_REMEMBERED = 48      # characters of a word, or bytes of its ids
-_TOGETHER = 8_000_000         # characters encoded, or ids decoded, at once
+_TOGETHER = 4_000_000         # characters encoded, or ids decoded, at once
 
 # State: a piece's tokens, and whether it may have pairs left.  ``best`` is the smallest
 # rank of a pair with its leftmost position in the lower 31 bits.
@@ -95,7 +95,7 @@ class BytePairs:
         # Bytes as the characters of the same number, as only texts can be put together.
         self._load("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "part": [t.decode("latin-1") for t in self.ranks]}))
         self.spaced: dict[str, bytes] = {}  # word with a space before it -> its ids
-        self.decoded: dict[bytes, bytes] = {}
+        self.decoded = {b"": b""}           # run of ids -> its bytes
 
     def _load(self, name: str, rows: pa.Table) -> None:
         self.duck.register("loaded", rows)
@@ -118,18 +118,17 @@ class BytePairs:
             ids.update((piece, data[a:b]) for piece, a, b in zip(new, ends, ends[1:]))
         return [ids.get(piece, b"") for piece in pieces]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts, as little-endian 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[list[bytes]]:
+        """Ids of whole texts, word by word, as little-endian 32-bit integers."""
         split = [_CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
-        new = list(set().union(*(words[1:] for words in split)) - self.spaced.keys())
-        heads = [words[0] for words in split]
+        heads = [words.pop(0) for words in split]
+        new = _unknown(split, self.spaced)
         pieces = [self._pieces(f" {word}") for word in new] + list(map(self.pieces_of, heads))
-        distinct = list(set().union(*pieces))
+        distinct = list(set(chain.from_iterable(pieces)))
         ids = dict(zip(distinct, self.contract([piece.encode() for piece in distinct]))).__getitem__
         found = [b"".join(map(ids, parts)) for parts in pieces]
         self.spaced.update(zip(new, found))
-        spaced = self.spaced.__getitem__
-        encoded = [head + b"".join(map(spaced, words[1:])) for head, words in zip(found[len(new):], split)]
+        encoded = [[head, *map(self.spaced.__getitem__, words)] for head, words in zip(found[len(new):], split)]
         self.spaced = _bounded(self.spaced, new)
         return encoded
 
@@ -141,22 +140,26 @@ class BytePairs:
             return [word[:-1], word[-1]]
         return self.pieces_of(word)
 
-    def decode(self, texts: list[np.ndarray]) -> list[bytes]:
-        """Bytes that ids stand for, put together from runs that start at a word's space."""
-        split = []
-        for ids in texts:
-            data = ids.astype("<i4", copy=False).tobytes()
-            ends = [0, *(np.flatnonzero(self.starts_word[ids[1:]]) * 4 + 4).tolist(), len(data)]
-            split.append([data[a:b] for a, b in zip(ends, ends[1:])])
-        if new := [run for run in set().union(*split) - self.decoded.keys() if run]:
+    def runs(self, ids: np.ndarray) -> list[bytes]:
+        """Ids cut where a word starts with its space, so that runs repeat."""
+        data = ids.astype("<i4", copy=False).tobytes()
+        ends = [0, *(np.flatnonzero(self.starts_word[ids[1:]]) * 4 + 4).tolist(), len(data)]
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def decode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """Bytes that runs of ids stand for, put together for each text."""
+        if new := _unknown(texts, self.decoded):
             latin = self._query(_DECODE, "runs", pa.table({"run": np.arange(len(new)), "ids": _lists(new)}))
             self.decoded.update(zip(new, (text.encode("latin-1") for text in latin.to_pylist())))
-        self.decoded[b""] = b""
-        decoded = [b"".join(map(self.decoded.__getitem__, runs)) for runs in split]
+        decoded = [b"".join(map(self.decoded.__getitem__, runs)) for runs in texts]
         self.decoded = _bounded(self.decoded, new)
         return decoded
 
 
+def _unknown(texts: list[list], known: dict) -> list:
+    return list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
+
+
 def _bounded(known: dict, new: list) -> dict:
     """Without long words, and without the latest ones if there are too many: frequent words come early."""
     for word in new:
@@ -171,59 +174,69 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def _by_size(column: pa.Array, work: Callable[[list], list[bytes]], value: Callable) -> list[bytes]:
-    """``work`` on all values of a column, a bounded amount at a time."""
-    done: list[bytes] = []
+def _lots(column: pa.Array, value: Callable) -> Iterator[list]:
+    """All values of a column, a bounded amount at a time."""
     lot, size = [], 0
     for item in column:
         lot.append(value(item))
         size += len(lot[-1])
         if size > _TOGETHER:
-            done += work(lot)
+            yield lot
             lot, size = [], 0
-    return done + work(lot)
+    yield lot
 
 
-def encode_texts(texts: DataFrame, ranks: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(texts: DataFrame, ranks: str | None = None, text: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
     """The rows with ``ids`` (array<int>), the token ids of the whole text, in place of the text.
 
+    With ``decoded``, a column of that name (binary) has what these ids decode to, as
+    ``decode_ids`` gives it; that spares a second pass to verify an encoding.
+
     A null or empty text has no ids.  Strings that look like special tokens are
     ordinary text.  Rows are independent: repeated ones and nulls elsewhere pass
-    through, an empty table stays empty, and a column called ``ids`` is replaced.
-    Long texts are encoded whole.
+    through, an empty table stays empty, and columns with the names of new ones are
+    replaced.  Long texts are encoded whole.
     """
-    path = ranks
+    def encode(pairs: BytePairs, column: pa.Array) -> list[pa.Array]:
+        found, back = [], []
+        for lot in _lots(column, lambda x: x.as_py() or ""):
+            words = pairs.encode(lot)
+            found += map(b"".join, words)
+            back += pairs.decode(words) if decoded else ()
+        return [_lists(found), *([pa.array(back, pa.binary())] if decoded else [])]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(rank_path(path))
-        for batch in batches:
-            found = _by_size(batch.column(batch.num_columns - 1), pairs.encode, lambda x: x.as_py() or "")
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _lists(found)], [*batch.schema.names[:-1], ids])
-
-    return _with_last(texts, text, F.col(text).cast("string"), ids, ArrayType(IntegerType()), encode)
+    new = {ids: ArrayType(IntegerType())} | ({decoded: BinaryType()} if decoded else {})
+    return _mapped(texts, text, F.col(text).cast("string"), new, encode, ranks)
 
 
 def decode_ids(encoded: DataFrame, ranks: str | None = None, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """The rows with ``decoded`` (binary), the bytes that the ids stand for, added.
+    """The rows with ``decoded`` (binary), the bytes that the ids stand for, in place of the ids.
 
     Null or empty ids give no bytes.  Ids need not form valid UTF-8 together, but
     each must be in the vocabulary.
     """
-    path = ranks
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(rank_path(path))
+    def decode(pairs: BytePairs, column: pa.Array) -> list[pa.Array]:
+        found = []
+        for lot in _lots(column, lambda x: x.values.to_numpy() if x.is_valid else np.empty(0, np.int32)):
+            found += pairs.decode(list(map(pairs.runs, lot)))
+        return [pa.array(found, pa.binary())]
+
+    return _mapped(encoded, ids, F.col(ids), {decoded: BinaryType()}, decode, ranks)
+
+
+def _mapped(rows: DataFrame, drop: str, value: Column, new: dict[str, DataType],
+            work: Callable, ranks: str | None) -> DataFrame:
+    """The rows with the columns that ``work`` makes of ``value``, in place of the column ``drop``."""
+    kept = [F.col(f"`{c}`") for c in rows.columns if c != drop and c not in new]
+    given = rows.select(*kept, value.alias(drop))
+    schema = given.select(*kept).schema
+    for name, kind in new.items():
+        schema = schema.add(name, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(rank_path(ranks))
         for batch in batches:
-            found = _by_size(batch.column(batch.num_columns - 1), pairs.decode,
-                             lambda x: x.values.to_numpy() if x.is_valid else np.empty(0, np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.binary())], [*batch.schema.names[:-1], decoded])
-
-    return _with_last(encoded, None, F.col(ids), decoded, BinaryType(), decode)
-
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *work(pairs, batch.columns[-1])], schema.names)
 
-def _with_last(rows: DataFrame, drop: str | None, value, name: str, kind: DataType, work: Callable) -> DataFrame:
-    """``work`` on the rows with ``value`` as their last column, which it replaces by ``name``."""
-    kept = [F.col(f"`{c}`") for c in rows.columns if c not in (drop, name)]
-    given = rows.select(*kept, value.alias(name))
-    schema = given.select(*given.columns[:-1]).schema.add(name, kind)
-    return given.mapInArrow(tidy(work), schema)
+    return given.mapInArrow(tidy(run), schema)

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursesight.llm.byte_pairs import decode_ids, encode_texts
+from coursesight.llm.byte_pairs import encode_texts
 from coursesight.llm.mixing import mix_sources
 from coursesight.llm.nearest import nearest_vectors
 from coursesight.llm.packing import pack_documents
@@ -90,8 +90,8 @@ def mined_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded and decoded again: number of ids, and digests of the ids and of the decoded bytes."""
-    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return decode_ids(encoded).select(
+    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), decoded="decoded")
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

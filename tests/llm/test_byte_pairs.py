@@ -24,12 +24,13 @@ def reference():
 def test_ids_match_the_library_and_decode_to_the_text(spark, reference):
     rows = [(i, text, "clash", i) for i, text in enumerate([*ODD, None, "twice", "twice"])] + [(None, "no id", None, None)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, ids string, decoded long").repartition(3)
-    found = bp.decode_ids(bp.encode_texts(texts.drop("decoded"))).collect()
-    assert len(found) == len(rows)
+    encoded = bp.encode_texts(texts, decoded="decoded")
+    found, alone = encoded.collect(), bp.decode_ids(encoded.drop("decoded")).collect()
+    assert len(found) == len(alone) == len(rows)
     text_of = {row[0]: row[1] or "" for row in rows}
-    for row in found:
+    for row, again in zip(found, alone):
         assert row.ids == reference.encode_ordinary(text_of[row.doc_id])
-        assert bytes(row.decoded).decode() == text_of[row.doc_id]
+        assert bytes(row.decoded).decode() == bytes(again.decoded).decode() == text_of[row.doc_id]
 
 
 def test_merges_that_make_a_smaller_rank_go_first(tmp_path):
@@ -44,16 +45,17 @@ def test_merges_that_make_a_smaller_rank_go_first(tmp_path):
     own = bp.BytePairs(str(path))
     library = tiktoken.Encoding("own", pat_str=bp.SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
     texts = ["abab", "abcabc", "cabcab", "aabbcc", "bcabcaab" * 5]
-    assert [np.frombuffer(ids, "<i4").tolist() for ids in own.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert [np.frombuffer(b"".join(ids), "<i4").tolist() for ids in own.encode(texts)] == [library.encode_ordinary(t) for t in texts]
 
 
 def test_forgetting_words_changes_nothing(monkeypatch, reference):
     monkeypatch.setattr(bp, "_REMEMBERED", 3)
     own = bp.BytePairs(bp.rank_path(None))
     for text in ("one two three four five six", "six five four three two one", "one" * 40 + " one"):
-        ids, = own.encode([text])
-        assert np.frombuffer(ids, "<i4").tolist() == reference.encode_ordinary(text)
-        assert own.decode([np.frombuffer(ids, "<i4")]) == [text.encode()]
+        words, = own.encode([text])
+        ids = np.frombuffer(b"".join(words), "<i4")
+        assert ids.tolist() == reference.encode_ordinary(text)
+        assert own.decode([own.runs(ids)]) == own.decode([words]) == [text.encode()]
 
 
 def test_no_texts(spark):
