@@ -37,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CUT = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 _SIGNS = frozenset(".,;:!?)")
-_REMEMBERED = 400_000         # words, about 80 MB
+_REMEMBERED = 800_000         # words, about 250 MB with what they decode to
 _LONGEST_REMEMBERED = 48      # characters of a word, or bytes of its ids
 _TOGETHER = 4_000_000         # characters encoded, or ids decoded, at once
 
