@@ -23,7 +23,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _CUT = re.compile(r" (?=\S)")
 # A space before white space, as UTF-8 (a few other characters may match too), or at the end.
 _NO_CUT = re.compile(rb" (?:[\x00-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2[\x80\x81]|\xe3\x80\x80|\Z)")
-_REMEMBERED_PIECES = 400_000  # about 70 MB
+_REMEMBERED_PIECES = 800_000  # about 140 MB
 _LONGEST_REMEMBERED = 48      # bytes
 _TOGETHER = 1000              # pieces encoded at once; the tokenizer's own records of them are large
 
@@ -34,13 +34,13 @@ def tokenizer_path(path: str | None) -> str:
 
 
 class Encoder:
-    """Encodes UTF-8 texts; strings of special tokens count as ordinary text."""
+    """Encodes UTF-8 texts as the library does by default: strings of special tokens get their own ids."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.line_feed, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         # Piece -> its ids as little-endian unsigned 32-bit integers: with a space before it, and without.
@@ -49,6 +49,11 @@ class Encoder:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; none for null."""
+        whole = {}
+        for token in self.special:  # what stands next to one depends on it, so such texts are not cut up
+            whole.update((i, text) for i, text in enumerate(texts) if text and token in text)
+        if whole:
+            texts = [None if i in whole else text for i, text in enumerate(texts)]
         split = [self._pieces(text) for text in texts]
         if len(self.spaced) + len(self.plain) > _REMEMBERED_PIECES:
             self.forget(_REMEMBERED_PIECES // 2)
@@ -63,6 +68,9 @@ class Encoder:
                  for text, pieces in zip(texts, split)]
         for store, piece in long:
             store.pop(piece, None)
+        for i, text in whole.items():
+            ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            found[i] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def forget(self, but: int = _REMEMBERED_PIECES // 6) -> None:

@@ -31,7 +31,7 @@ def odd_rows() -> list[tuple]:
     shared, long = words(1, 60), words(2, 9000)
     texts = [None, "", " \n\t", "One", "a b  c\u00a0d\ne.\u3000f", " ".join(long), "x " * 400, " ".join(shared),
              " ".join(words(3, 50) + shared + words(4, 20)), " ".join(words(5, 30) + shared[:34]), " ".join(words(6, 300)),
-             " ".join(words(6, 299) + ["other"]), "<|endoftext|> 'tis  1999!\r\n\r\n"]
+             " ".join(words(6, 299) + ["other"]), "<|endoftext|> 'tis  1999!\r\n\r\n", "a <|endoftext|> b"]
     rows = [(i, t, [None, "b", "a"][i % 3], "en" if i % 2 else None, i, i, "d", i) for i, t in enumerate(texts)]
     return rows + [rows[10], (None, "One", None, None, None, None, None, None), (None, None, "b", None, None, None, None, None)]
 
@@ -48,7 +48,6 @@ def none(spark):
 
 def ids_of(text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -274,3 +273,16 @@ def test_pipeline_on_odd_documents(spark, docs, tmp_path):
             left = stage(spark, left, str(tmp_path)).checkpoint()
             assert left.columns == docs.columns or i == len(corpus_pipeline.STAGES) - 1
         assert (left.count() > 0) == (rows is docs)
+
+
+def test_groups_keep_one_text_each_whatever_their_ids(spark):
+    """Copies with repeated, missing or no ids at all: one stays, so that cutting repeats spares it."""
+    import corpus_pipeline
+
+    texts = [" ".join(words(seed, 60)) for seed in range(40, 44)]
+    ids = [[1, 1, 2], [1, None, 1], [None, None], [7]]
+    rows = [(i, text, "s") for text, group in zip(texts, ids) for i in group]
+    left = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).checkpoint()
+    for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.cut_repeats):
+        left = stage(spark, left, "").checkpoint()
+        assert sorted(row.text for row in left.collect()) == sorted(texts)
