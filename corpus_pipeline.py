@@ -26,16 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id.
+    """One document of each group of near duplicates, the first one stored.
 
-    Of rows that repeat an id, the one with the smallest hash stays; so does one row
-    of a group without ids.
+    Rows are told apart by their place in the table, not by ``doc_id``: of a group
+    exactly one stays, also where ids are missing or repeat.  Null and texts without
+    words form one group.
     """
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    nameless = groups.where("component_id is null").select("fingerprint").distinct()
-    return kept if nameless.isEmpty() else kept.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
+    rows = docs.withColumn("_place", F.monotonically_increasing_id())
+    groups = near_duplicate_groups(rows, doc_id="_place")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_place"))
+    return rows.join(first, "_place", "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
