@@ -17,14 +17,17 @@ that one is a cycle old.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +69,12 @@ class _Words(dict):
 class _Counter:
     """Counts the phrases that one scan is to count.
 
-    ``reached`` is the bitmap of now, ``over`` the one of a cycle ago, each as bytes or None.
+    ``reached`` is the bitmap of now, ``over`` the one of a cycle ago, each compressed or None.
     """
 
     def __init__(self, longest: int, words: bool, reached: bytes | None, over: bytes | None):
         self.longest, self.count_words = longest, words
-        self.bitmaps = [None if b is None else np.frombuffer(b, np.uint8) for b in (reached, over)]
+        self.bitmaps = [None if b is None else np.frombuffer(zlib.decompress(b), np.uint8) for b in (reached, over)]
         self.words, self.waiting, self.size = _Words(), defaultdict(list), 0
 
     def add(self, lang: str, texts: list[str]) -> None:
@@ -130,13 +133,10 @@ class _Counter:
             self.words = _Words()
 
 
-def _scan(shard: DataFrame, **what) -> DataFrame:
+def _scan(shard: DataFrame, longest: int, words: bool, reached: Broadcast, over: Broadcast) -> DataFrame:
     """Counts of the phrases of one shard that are active."""
-    context = shard.sparkSession.sparkContext
-    bitmaps = {name: context.broadcast(what.pop(name)) for name in ("reached", "over")}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter(**what, **{name: b.value for name, b in bitmaps.items()})
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _Counter(longest, words, reached.value, over.value)
         texts, size = defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1)):
@@ -152,20 +152,20 @@ def _scan(shard: DataFrame, **what) -> DataFrame:
             counter.add(*each)
         yield from counter.counts()
 
-    rows = shard.select("lang", "text").mapInArrow(tidy(count), COUNTS)
+    rows = shard.select("lang", "text").mapInArrow(tidy(scan), COUNTS)
     return rows.groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n"))
 
 
-def _with_bits(bitmap: bytes | None, hashes: DataFrame, bits: int) -> bytes:
+def _with_bits(bitmap: np.ndarray, hashes: DataFrame) -> np.ndarray:
     """The bitmap with the bits of all hashes set: one row of at most 4 KB for each of its parts."""
-    bit = F.expr(f"hash & {bits - 1}L")
+    bit = F.expr(f"hash & {len(bitmap) * 8 - 1}L")
     parts = (hashes.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("part"))
              .agg(F.bitmap_construct_agg(F.expr("bit % 32768")).alias("bits")))
-    new = np.zeros(bits // 8, np.uint8) if bitmap is None else np.frombuffer(bitmap, np.uint8).copy()
+    new = bitmap.copy()
     for part, found in parts.collect():
         found = np.frombuffer(found, np.uint8)[:len(new)]
         new[part * 4096:part * 4096 + len(found)] |= found
-    return new.tobytes()
+    return new
 
 
 def count_phrases(documents: DataFrame, threshold: int = 30, longest: int = 4, shards: int = 4, bits: int = _BITS) -> DataFrame:
@@ -189,19 +189,19 @@ def count_phrases(documents: DataFrame, threshold: int = 30, longest: int = 4, s
      .write.partitionBy("shard").parquet(f"{folder}/texts"))
     dealt = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
 
-    reached: list[bytes | None] = [None]  # after each scan; the first is before all
-    while True:
-        scan = len(reached) - 1
-        over = reached[-1 - shards] if scan >= shards else None
-        _scan(dealt.where(F.col("shard") == scan % shards), longest=longest, words=scan < shards,
-              reached=reached[-1], over=over).write.parquet(f"{folder}/scan-{scan}")
+    bitmap, unchanged = np.zeros(bits // 8, np.uint8), 0
+    reached = [spark.sparkContext.broadcast(None)] * (shards + 1)  # the bitmaps before each of the last scans
+    for scan in count():
+        _scan(dealt.where(F.col("shard") == scan % shards), longest, scan < shards, reached[-1], reached[0]).write.parquet(f"{folder}/scan-{scan}")
         cycle = _counts(spark, folder, range(max(0, scan - shards + 1), scan + 1)).where(F.col("words") < longest)
         frequent = cycle.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-        reached.append(_with_bits(reached[-1], frequent, bits))
-        if scan >= shards:
-            reached[-2 - shards] = None  # no scan needs it any more
-        if scan + 1 >= shards and reached[-1] == (reached[-1 - shards] or bytes(bits // 8)):
+        before, bitmap = bitmap, _with_bits(bitmap, frequent)
+        unchanged = unchanged + 1 if (before == bitmap).all() else 0
+        if scan + 1 >= shards and unchanged >= shards:  # every phrase has had its cycle
             return _counts(spark, folder, range(scan + 1)).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+        if (oldest := reached.pop(0)) is not reached[0]:
+            oldest.destroy()
+        reached.append(reached[-1] if unchanged else spark.sparkContext.broadcast(zlib.compress(bitmap.tobytes(), 1)))
 
 
 def _counts(spark: SparkSession, folder: str, scans: range) -> DataFrame:
