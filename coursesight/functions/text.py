@@ -1,13 +1,15 @@
 """Text cleaning and tokenising expressions.
 
-All of them are built-in Spark expressions, so they run inside the JVM and stay
-within whole-stage code generation where Spark supports it.
+All but ``read_list_column`` are built-in Spark expressions, so they run inside the
+JVM and stay within whole-stage code generation where Spark supports it.
 """
 
 from __future__ import annotations
 
+import ast
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,12 +71,23 @@ def split_list(c, sep: str = ",") -> Column:
 
 
 def read_list_column(c) -> Column:
-    """List text as written by Python or JSON (``['a', "b"]``) to array<string>.
+    """List text as Python writes it (``['a', "it's", 'b\\\\c']``) to array<string>.
 
-    Single and double quotes are both accepted; text that is not such a list
-    gives NULL.
+    Every quote and escape of a Python string is understood.  NULL and text that is
+    not a list of strings give NULL.
     """
-    return F.from_json(col_of(c), "array<string>", {"allowSingleQuotes": "true"})
+    def string_list(text: str | None) -> list[str] | None:
+        try:
+            found = ast.literal_eval(text.strip())
+        except (AttributeError, ValueError, SyntaxError, MemoryError, RecursionError):
+            return None
+        return found if isinstance(found, list) and all(isinstance(x, str) for x in found) else None
+
+    @F.pandas_udf("array<string>")
+    def read(texts: pd.Series) -> pd.Series:
+        return texts.map(string_list)
+
+    return read(col_of(c))
 
 
 def parse_number(c) -> Column:

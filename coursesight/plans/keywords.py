@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from coursesight.functions.text import (
     english_stop_words, keep_script_chars, letters_only, lower_tokens,
-    remove_stop_words, terms, whitespace_words,
+    read_list_column, remove_stop_words, terms, whitespace_words,
 )
 from coursesight.operators.lookup import scalar_value
 from coursesight.operators.morphology import CONTENT_TAGS, NOUN_TAGS, MorphemeDictionary
 from coursesight.operators.tfidf import document_terms, l2_normalise, with_idf
-from coursesight.session import output_root, spread, write_parquet
-from coursesight.sources.csv import write_csv
+from coursesight.session import checkpoint_root, output_root, spread, write_parquet
+from coursesight.sources.csv import read_csv, write_csv
 from coursesight.sources.tables import read_table
 
 # Characters deleted from English candidate keywords: ASCII digits, '&', '-',
@@ -158,6 +158,44 @@ def course_tags_ko(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return tags
 
 
+def tags_from_keyword_file(spark: SparkSession, path: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five tags per English course from a saved keyword file instead of the catalogue.
+
+    The CSV file or folder at ``path`` has a course ``id`` and its ``keywords`` as the
+    text of a Python list.  Rows whose text is no such list go to a quarantine table.
+    The tags are written as a table and as CSV with a header.
+    """
+    out = output_root(spark, data_dir, out_dir)
+    checkpoint_root(spark)
+    rows = read_csv(spark, path, "id bigint, keywords string").withColumn("found", read_list_column("keywords")).checkpoint()
+    write_parquet(rows.where("found is null").drop("found"), f"{out}/quarantine_keyword_file")
+    docs = rows.where("found is not null").select("id", clean_english("found").alias("keywords"))
+    tags = write_parquet(pick_tags(docs, candidate_weights(docs), topic_terms(spark, data_dir, "en")), f"{out}/tags_from_keyword_file")
+    write_csv(tags, f"{out}/tags_from_keyword_file_csv")
+    return tags
+
+
+def noun_stems(keywords: DataFrame, morphemes: MorphemeDictionary) -> DataFrame:
+    """Each course's keywords reduced to the noun they start with, others dropped.
+
+    A keyword is replaced by its longest dictionary morpheme, if that is a noun of any
+    kind, so a noun counts once whatever particles follow it.  Courses without a noun drop out.
+    """
+    stems = F.transform(F.filter(morphemes.tag_words("keywords"), lambda m: m["tag"].startswith("N")), lambda m: m["surface"])
+    return keywords.select("id", F.array_distinct(stems).alias("keywords")).where(F.size("keywords") > 0)
+
+
+def course_noun_tags_ko(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five tags per Korean course from noun stems only; written as a table and as CSV with a header."""
+    out = output_root(spark, data_dir, out_dir)
+    morphemes = MorphemeDictionary.from_table(read_table(spark, data_dir, "morphemes"))
+    docs = noun_stems(korean_candidates(read_table(spark, data_dir, "courses"), morphemes), morphemes)
+    docs = docs.select("id", clean_korean("keywords").alias("keywords"))
+    tags = write_parquet(pick_tags(docs, candidate_weights(docs), topic_terms(spark, data_dir, "ko")), f"{out}/course_noun_tags_ko")
+    write_csv(tags, f"{out}/course_noun_tags_ko_csv", bom=True)
+    return tags
+
+
 def candidate_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Smoothed, normalised TF-IDF of every term of every English course's candidates."""
     return candidate_weights(english_documents(spark, data_dir))

@@ -2,7 +2,7 @@
 
 The language model learns from the catalogue's declared languages (titles and
 headlines) and labels titles and reviews; the sentiment model learns five star
-classes from English reviews.  Both models are saved with their held-out
+classes from rated comments of other sites.  Both models are saved with their held-out
 accuracy next to them.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursesight.functions.text import normalize_text, parse_number
+from coursesight.functions.text import normalize_text
 from coursesight.operators.classify import (
     FittedClassifier, accuracy, fit_naive_bayes, holdout, language_features, language_label,
     sentiment_features,
@@ -78,34 +78,51 @@ def review_language_counts(spark: SparkSession, data_dir: str, out_dir: str | No
             .agg(F.count(F.lit(1)).alias("review_count")))
 
 
-def review_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     seed: int = 42) -> DataFrame:
-    """Five-class sentiment of each English review, learned from star ratings.
+def rated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-rated comments with their features; ``label`` is the class 0..4, one below the stars."""
+    rated = read_table(spark, data_dir, "rated_comments").where(F.col("stars").between(1, 5))
+    return rated.select("comment_id", "split", "stars", sentiment_features(normalize_text("comment")).alias("features"),
+                        (F.col("stars") - 1).cast("string").alias("label"))
 
-    Writes the accuracy on a 20% hold-out (by review id) and the labelled
+
+def fit_sentiment_model(rated: DataFrame) -> FittedClassifier:
+    """Five star classes, learned from the comments of the training split."""
+    return fit_naive_bayes(rated.where(F.col("split") == "train"), "features", "label")
+
+
+def held_out(model: FittedClassifier, rated: DataFrame) -> DataFrame:
+    """Comments that the model was not trained on, with their ``predicted`` class."""
+    return model.predict(rated.where(F.col("split") == "test"), "features", "predicted")
+
+
+def sentiment_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many held-out comments of each number of stars the sentiment model puts in each class."""
+    rated = rated_comments(spark, data_dir)
+    return (held_out(fit_sentiment_model(rated), rated)
+            .groupBy("stars", F.col("predicted").cast("int").alias("sentiment")).agg(F.count(F.lit(1)).alias("comments")))
+
+
+def review_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five-class sentiment of each English review, by a model of star-rated comments.
+
+    Writes the model's accuracy on comments held out from training, and the labelled
     reviews as one CSV folder.
     """
     out = output_root(spark, data_dir, out_dir)
+    rated = rated_comments(spark, data_dir)
+    model = fit_sentiment_model(rated)
+    write_parquet(accuracy(held_out(model, rated), "label", "predicted"), f"{out}/sentiment_model_accuracy")
     # Labels are written before filtering: a filter on the predicted language
     # would otherwise be pushed below the prediction and run the model twice.
     labelled_reviews = write_parquet(review_languages(spark, data_dir), f"{out}/review_languages")
-    reviews = labelled_reviews.where(F.col("language") == "English")
-    text = normalize_text("comment")
-    rows = reviews.select("review_id", "course_id", "comment", "language",
-                          sentiment_features(text).alias("features"),
-                          (F.round(parse_number("rating")) - 1).cast("int").alias("stars"))
-    rows = rows.withColumn("stars", F.when(F.col("stars").between(0, 4), F.col("stars")))
-    labelled = rows.where(F.col("stars").isNotNull()).withColumn("label", F.col("stars").cast("string"))
-    model = fit_naive_bayes(labelled.where(~holdout("review_id", seed)), "features", "label")
-    test = model.predict(labelled.where(holdout("review_id", seed)), "features", "predicted")
-    write_parquet(accuracy(test, "label", "predicted"), f"{out}/sentiment_model_{seed}_accuracy")
-    predicted = model.predict(rows, "features", "predicted")
+    reviews = labelled_reviews.where(F.col("language") == "English").withColumn(
+        "features", sentiment_features(normalize_text("comment")))
     sentiment = F.col("predicted").cast("int")
-    result = predicted.select(
+    result = model.predict(reviews, "features", "predicted").select(
         "review_id", "course_id", "comment", "language", sentiment.alias("sentiment"),
         F.when(sentiment > 2, F.lit("positive")).otherwise(F.lit("negative")).alias("sentiment_label"))
-    result = write_parquet(result, f"{out}/review_sentiment_{seed}")
-    write_csv(result, f"{out}/review_sentiment_{seed}_csv")
+    result = write_parquet(result, f"{out}/review_sentiment")
+    write_csv(result, f"{out}/review_sentiment_csv")
     return result
 
 

@@ -81,13 +81,22 @@ def development_sample(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sample
 
 
+def unique_lecture_reviews(reviews: DataFrame) -> DataFrame:
+    keys = ["user_id", "username", "rating", "created_at", "comment", "is_reply", "lecture_id"]
+    return reviews.groupBy(*keys).agg(F.min("fetched_at").alias("fetched_at"))
+
+
 def dedupe_lecture_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per distinct lecture review, with the earliest fetch time of its copies."""
     out = output_root(spark, data_dir, out_dir)
-    keys = ["user_id", "username", "rating", "created_at", "comment", "is_reply", "lecture_id"]
-    reviews = read_table(spark, data_dir, "lecture_reviews")
-    unique = reviews.groupBy(*keys).agg(F.min("fetched_at").alias("fetched_at"))
-    return write_parquet(unique, f"{out}/lecture_reviews_unique")
+    return write_parquet(unique_lecture_reviews(read_table(spark, data_dir, "lecture_reviews")), f"{out}/lecture_reviews_unique")
+
+
+def latest_course_reviews(reviews: DataFrame) -> DataFrame:
+    cols = ["review_id", "course_id", "user_name", "rating", "comment", "created", "fetched_at"]
+    rank = F.struct(*[F.col(c) for c in
+                      ("fetched_at", "comment", "rating", "user_name", "course_id", "created")])
+    return reviews.groupBy("review_id").agg(F.max_by(F.struct(*cols), rank).alias("r")).select("r.*")
 
 
 def dedupe_course_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,12 +106,7 @@ def dedupe_course_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
     course_id, created), NULL lowest; ``max_by`` keeps this a partial aggregate.
     """
     out = output_root(spark, data_dir, out_dir)
-    cols = ["review_id", "course_id", "user_name", "rating", "comment", "created", "fetched_at"]
-    reviews = read_table(spark, data_dir, "course_reviews")
-    rank = F.struct(*[F.col(c) for c in
-                      ("fetched_at", "comment", "rating", "user_name", "course_id", "created")])
-    latest = reviews.groupBy("review_id").agg(F.max_by(F.struct(*cols), rank).alias("r"))
-    return write_parquet(latest.select("r.*"), f"{out}/course_reviews_unique")
+    return write_parquet(latest_course_reviews(read_table(spark, data_dir, "course_reviews")), f"{out}/course_reviews_unique")
 
 
 def rating_check(text) -> tuple:

@@ -56,29 +56,32 @@ def weighted_lexicon(seeds: DataFrame, vectors: DataFrame, mode: str,
 
 # ---------------------------------------------------------------- lectures
 
-def lecture_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(lecture_id, tokens): content-word tokens of every review row."""
-    reviews = spread(read_table(spark, data_dir, "lecture_reviews").select("lecture_id", "comment"))
+def lecture_tokens(spark: SparkSession, data_dir: str, reviews: DataFrame | None = None) -> DataFrame:
+    """(lecture_id, tokens): content-word tokens of every review row, of the stored table or the given one."""
+    reviews = reviews or read_table(spark, data_dir, "lecture_reviews")
+    reviews = spread(reviews.select("lecture_id", "comment"))
     morphemes = MorphemeDictionary.from_table(read_table(spark, data_dir, "morphemes"))
     tagged = morphemes.with_tagged(reviews, {"tagged": ("comment", CONTENT_TAGS)})
     return tagged.select("lecture_id", F.transform("tagged", lambda t: t["surface"]).alias("tokens"))
 
 
 def lecture_scorecard_from(spark: SparkSession, data_dir: str, tokens: DataFrame,
-                           lexicon: DataFrame) -> DataFrame:
+                           lexicon: DataFrame, lectures: DataFrame | None = None) -> DataFrame:
+    """Scorecard of the tokens' lectures; ``lectures`` has lecture_id and rating, else the stored catalogue has."""
     scored = with_scores(tokens, "tokens", lexicon_map(lexicon))
     ratings = course_ratings(scored, "lecture_id")
-    lectures = read_table(spark, data_dir, "lectures").select(
+    lectures = lectures or read_table(spark, data_dir, "lectures").select(
         "lecture_id", parse_number("star_rate").alias("rating"))
     return (ratings.join(lectures, "lecture_id")
             .withColumn("lecture_type", F.lit("INFLEARN")).select(*LECTURE_COLUMNS))
 
 
-def rated_lectures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lecture scorecard with the supplied word vectors; writes nothing."""
+def rated_lectures(spark: SparkSession, data_dir: str, reviews: DataFrame | None = None,
+                   lectures: DataFrame | None = None) -> DataFrame:
+    """The lecture scorecard with the supplied word vectors, of the stored tables or the given ones; writes nothing."""
     vectors = read_table(spark, data_dir, "word_vectors")
     lexicon = weighted_lexicon(seeds_of(spark, data_dir, "ko"), vectors, "weight_by_word")
-    return lecture_scorecard_from(spark, data_dir, lecture_tokens(spark, data_dir), lexicon)
+    return lecture_scorecard_from(spark, data_dir, lecture_tokens(spark, data_dir, reviews), lexicon, lectures)
 
 
 def lecture_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

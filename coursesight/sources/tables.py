@@ -41,6 +41,7 @@ SCHEMAS: dict[str, str] = {
         "attempt int, status int, body string, fetched_at timestamp"
     ),
     "listing_html": "page_id bigint, url string, fetched_at timestamp, html string",
+    "rated_comments": "comment_id bigint, comment string, stars int, split string",
     "aspect_seeds": "aspect string, polarity string, word string, language string",
     "topic_terms": "term string, language string",
     "morphemes": "surface string, tag string",

@@ -88,3 +88,13 @@ def test_read_list_column(spark):
     df = spark.createDataFrame([("['python', \"web dev\", 'c++']",), ("[]",), ("not a list",), (None,)], "t string")
     got = [r[0] for r in df.select(read_list_column("t")).collect()]
     assert got == [["python", "web dev", "c++"], [], None, None]
+
+
+def test_python_lists_come_back_as_they_were(spark):
+    """Made-up keywords with every quote, bracket and escape that a list's text can hold."""
+    lists = [["it's", '"quoted"', "both ' and \""], ["a\\b", "tab\t", "line\nfeed", "\x00\x1f\x7f", "\u2028"], ["[x, 'y']", ", ", ""],
+             ["한국어", "é", "\U0001f600"], ["\\'", "\\\\"], []]
+    wrong = ["['open'", "[1]", "['a', None]", "('a',)", "{'a'}", "['a' 'b' + 'c']", "__import__('os')", "", "[" * 5000, None]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate([*map(repr, lists), *wrong])], "i int, t string")
+    got = [r[1] for r in df.select("i", read_list_column("t")).orderBy("i").collect()]
+    assert got == lists + [None] * len(wrong)

@@ -77,6 +77,28 @@ def test_sentiment_label_follows_class(spark, out_dir):
     assert all(0 <= r["sentiment"] <= 4 for r in rows)
 
 
+def test_sentiment_model_beats_the_most_common_stars(spark, out_dir):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    counts = languages.sentiment_evaluation(spark, data_dir).collect()
+    assert sorted(counts) == sorted(languages.sentiment_evaluation(spark, data_dir).collect())
+    per_stars = {}
+    for r in counts:
+        per_stars[r["stars"]] = per_stars.get(r["stars"], 0) + r["comments"]
+    held_out = read_table(spark, data_dir, "rated_comments").where("split = 'test' and stars between 1 and 5")
+    assert per_stars == {r[0]: r[1] for r in held_out.groupBy("stars").count().collect()}
+    assert sum(r["comments"] for r in counts if r["stars"] == r["sentiment"] + 1) > max(per_stars.values())
+
+
+def test_sentiment_ignores_case_punctuation_and_what_follows_64_words(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    model = languages.fit_sentiment_model(languages.rated_comments(spark, data_dir))
+    words = "great helpful boring course clear waste excellent poor".split() * 8
+    texts = [" ".join(words), "  ".join(words).upper() + "!!!", ", ".join(words) + " poor waste" * 50]
+    rows = spark.createDataFrame([(t,) for t in texts], "comment string").select(
+        languages.sentiment_features(languages.normalize_text("comment")).alias("features"))
+    assert model.predict(rows, "features", "predicted").select("predicted").distinct().count() == 1
+
+
 def brute_force_profiles(enrol: pd.DataFrame, tags: pd.DataFrame):
     weights = [3.0, 2.5, 2.0, 1.5, 1.0]
     kept = enrol[enrol["platform"] == "udemy"].merge(tags, left_on="lecture_id", right_on="id")
