@@ -4,8 +4,12 @@ Documents are dealt into shards, which are scanned in turn and then again from
 the first.  Counting starts with single words.  A longer phrase joins in at the
 next shard once both phrases that it is made of (all its words but the last, all
 but the first) have reached the threshold, and leaves after one full cycle, when
-its count is complete.  Lengths are so counted side by side, and a phrase that
-cannot be frequent is never counted.
+its count is complete.  Lengths are so counted side by side, and most phrases that
+cannot be frequent are never counted.
+
+The threshold is tested shard by shard, each against its share: what is frequent
+in all shards together is so in at least one of them.  So no scan has to add up
+the counts of those before it.
 
 What has reached the threshold is kept as a bitmap of fixed size, which tasks
 look phrases up in.  Two phrases may share a bit; one that joins in by mistake is
@@ -19,7 +23,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -44,7 +48,7 @@ _ROWS = 200_000               # in one output batch
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _GAP, _END = 0, 1             # codes of no word at all and of a piece's end
 
-COUNTS = "lang string, phrase string, words int, hash bigint, n bigint"
+COUNTS = "lang string, phrase string, n bigint"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -53,6 +57,39 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
+def _first(word_hashes: np.ndarray, lang: str) -> np.ndarray:
+    """Hashes of phrases of one word."""
+    return _mixed(word_hashes + np.uint64(xxhash.xxh64_intdigest(lang)))
+
+
+def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word each."""
+    return _mixed(phrases * np.uint64(0xD6E8FEB86659FD93) + words)
+
+
+def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64(len(bitmap) * 8 - 1)
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def phrase_hashes(langs: pa.Array, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and number of words of each phrase."""
+    lists = pc.split_pattern(phrases, " ")
+    starts = lists.offsets.to_numpy()
+    lengths = np.diff(starts)
+    words = pc.dictionary_encode(lists.flatten())
+    words = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)[words.indices.to_numpy()]
+    langs = pc.dictionary_encode(langs)
+    of_lang, found = langs.indices.to_numpy(), np.zeros(len(lengths), np.uint64)
+    for k, lang in enumerate(langs.dictionary.to_pylist()):
+        at = np.flatnonzero(of_lang == k)
+        found[at] = _first(words[starts[at]], lang)
+        for n in range(1, lengths[at].max()):
+            at = at[lengths[at] > n]
+            found[at] = _longer(found[at], _first(words[starts[at] + n], lang))
+    return found, lengths
+
+
 class _Words(dict):
     """Codes of words in order of appearance, and their hashes."""
 
@@ -91,9 +128,8 @@ class _Counter:
         starts = []
         for hashed in hashes[:-1]:
             at = np.flatnonzero(found)
-            bit = hashed[at] & np.uint64(len(bitmap) * 8 - 1)
             known = np.zeros(len(found), bool)
-            known[at] = bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+            known[at] = _known(bitmap, hashed[at])
             found = known[:-1] & known[1:]
             starts.append(found)
         return starts
@@ -103,10 +139,10 @@ class _Counter:
         names, word_hashes = pa.array(self.words, pa.binary()).cast(pa.string()), np.array(self.words.hashes, np.uint64)
         for lang, parts in self.waiting.items():
             codes = np.concatenate(parts).astype(np.int64)
-            word = _mixed(word_hashes[codes] + np.uint64(xxhash.xxh64_intdigest(lang)))
+            word = _first(word_hashes[codes], lang)
             hashes = [word]
             for n in range(1, self.longest):
-                hashes.append(_mixed(hashes[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + word[n:]))
+                hashes.append(_longer(hashes[-1][:-1], word[n:]))
             real = codes != _END
             now, over = (self._active(bitmap, hashes, real) for bitmap in self.bitmaps)
             for n in range(1, self.longest + 1):
@@ -123,10 +159,8 @@ class _Counter:
                 for a in range(0, len(first), _ROWS):
                     some = first[a:a + _ROWS]
                     phrase = pc.binary_join_element_wise(*[names.take(pa.array(codes[some + k])) for k in range(n)], " ")
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(some)), phrase, pa.repeat(pa.scalar(n, pa.int32()), len(some)),
-                         pa.array(hashes[n - 1][some].view(np.int64)), pa.array(times[a:a + _ROWS].astype(np.int64))],
-                        ["lang", "phrase", "words", "hash", "n"])
+                    key = pc.binary_join_element_wise(pa.scalar(lang), phrase, "\n")
+                    yield pa.RecordBatch.from_arrays([key, pa.array(times[a:a + _ROWS].astype(np.int64))], ["key", "n"])
         self.waiting.clear()
         self.size = 0
         if len(self.words) > _VOCABULARY:
@@ -152,14 +186,22 @@ def _scan(shard: DataFrame, longest: int, words: bool, reached: Broadcast, over:
             counter.add(*each)
         yield from counter.counts()
 
-    rows = shard.select("lang", "text").mapInArrow(tidy(scan), COUNTS)
-    return rows.groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n"))
+    # One key, as these rows are most of what is shuffled; phrases hold no line feed.
+    rows = shard.select("lang", "text").mapInArrow(tidy(scan), "key string, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("key", "\n", -1)
+    return rows.select(F.expr("left(key, length(key) - length(substring_index(key, '\\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "n")
+
 
+def _with_bits(bitmap: np.ndarray, phrases: DataFrame, longest: int) -> np.ndarray:
+    """The bitmap with the bits of all phrases that can be part of another: one row of at most 4 KB for each of its parts."""
+    last = np.uint64(len(bitmap) * 8 - 1)
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, words = phrase_hashes(batch.column(0), batch.column(1))
+            yield pa.RecordBatch.from_arrays([pa.array((hashes[words < longest] & last).astype(np.int64))], ["bit"])
 
-def _with_bits(bitmap: np.ndarray, hashes: DataFrame) -> np.ndarray:
-    """The bitmap with the bits of all hashes set: one row of at most 4 KB for each of its parts."""
-    bit = F.expr(f"hash & {len(bitmap) * 8 - 1}L")
-    parts = (hashes.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").alias("part"))
+    parts = (phrases.select("lang", "phrase").mapInArrow(bits, "bit bigint").groupBy(F.expr("bit div 32768").alias("part"))
              .agg(F.bitmap_construct_agg(F.expr("bit % 32768")).alias("bits")))
     new = bitmap.copy()
     for part, found in parts.collect():
@@ -168,6 +210,18 @@ def _with_bits(bitmap: np.ndarray, hashes: DataFrame) -> np.ndarray:
     return new
 
 
+def _total(counts: DataFrame, reached: Broadcast, longest: int) -> DataFrame:
+    """Sums over all scans, of single words and of what may be frequent."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(zlib.decompress(reached.value), np.uint8)
+        for batch in batches:
+            hashes, words = phrase_hashes(batch.column(0), batch.column(1))
+            yield batch.filter(pa.array((words == 1) | (words == longest) | _known(bitmap, hashes)))
+
+    sums = counts.mapInArrow(kept, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return sums.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n")
+
+
 def count_phrases(documents: DataFrame, threshold: int = 30, longest: int = 4, shards: int = 4, bits: int = _BITS) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of all phrases that may be frequent.
 
@@ -193,18 +247,17 @@ def count_phrases(documents: DataFrame, threshold: int = 30, longest: int = 4, s
     reached = [spark.sparkContext.broadcast(None)] * (shards + 1)  # the bitmaps before each of the last scans
     for scan in count():
         _scan(dealt.where(F.col("shard") == scan % shards), longest, scan < shards, reached[-1], reached[0]).write.parquet(f"{folder}/scan-{scan}")
-        cycle = _counts(spark, folder, range(max(0, scan - shards + 1), scan + 1)).where(F.col("words") < longest)
-        frequent = cycle.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-        before, bitmap = bitmap, _with_bits(bitmap, frequent)
+        frequent = _counts(spark, folder, [scan]).where(F.col("n") >= -(-threshold // shards))
+        before, bitmap = bitmap, _with_bits(bitmap, frequent, longest)
         unchanged = unchanged + 1 if (before == bitmap).all() else 0
         if scan + 1 >= shards and unchanged >= shards:  # every phrase has had its cycle
-            return _counts(spark, folder, range(scan + 1)).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+            return _total(_counts(spark, folder, range(scan + 1)), spark.sparkContext.broadcast(zlib.compress(bitmap.tobytes(), 1)), longest)
         if (oldest := reached.pop(0)) is not reached[0]:
             oldest.destroy()
         reached.append(reached[-1] if unchanged else spark.sparkContext.broadcast(zlib.compress(bitmap.tobytes(), 1)))
 
 
-def _counts(spark: SparkSession, folder: str, scans: range) -> DataFrame:
+def _counts(spark: SparkSession, folder: str, scans: Iterable[int]) -> DataFrame:
     return spark.read.schema(COUNTS).parquet(*[f"{folder}/scan-{scan}" for scan in scans])
 
 
