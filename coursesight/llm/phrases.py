@@ -72,13 +72,23 @@ def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def phrase_hashes(langs: pa.Array, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class _Hashes(dict):
+    """Hashes of words, remembered: phrases repeat their words."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
+
+
+def phrase_hashes(langs: pa.Array, phrases: pa.Array, known: _Hashes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and number of words of each phrase."""
     lists = pc.split_pattern(phrases, " ")
     starts = lists.offsets.to_numpy()
     lengths = np.diff(starts)
     words = pc.dictionary_encode(lists.flatten())
-    words = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)[words.indices.to_numpy()]
+    words = np.fromiter(map(known.__getitem__, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))[words.indices.to_numpy()]
+    if len(known) > _VOCABULARY:
+        known.clear()
     langs = pc.dictionary_encode(langs)
     of_lang, found = langs.indices.to_numpy(), np.zeros(len(lengths), np.uint64)
     for k, lang in enumerate(langs.dictionary.to_pylist()):
@@ -197,8 +207,9 @@ def _with_bits(bitmap: np.ndarray, phrases: DataFrame, longest: int) -> np.ndarr
     last = np.uint64(len(bitmap) * 8 - 1)
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Hashes()
         for batch in batches:
-            hashes, words = phrase_hashes(batch.column(0), batch.column(1))
+            hashes, words = phrase_hashes(batch.column(0), batch.column(1), known)
             yield pa.RecordBatch.from_arrays([pa.array((hashes[words < longest] & last).astype(np.int64))], ["bit"])
 
     parts = (phrases.select("lang", "phrase").mapInArrow(bits, "bit bigint").groupBy(F.expr("bit div 32768").alias("part"))
@@ -213,9 +224,9 @@ def _with_bits(bitmap: np.ndarray, phrases: DataFrame, longest: int) -> np.ndarr
 def _total(counts: DataFrame, reached: Broadcast, longest: int) -> DataFrame:
     """Sums over all scans, of single words and of what may be frequent."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(zlib.decompress(reached.value), np.uint8)
+        bitmap, known = np.frombuffer(zlib.decompress(reached.value), np.uint8), _Hashes()
         for batch in batches:
-            hashes, words = phrase_hashes(batch.column(0), batch.column(1))
+            hashes, words = phrase_hashes(batch.column(0), batch.column(1), known)
             yield batch.filter(pa.array((words == 1) | (words == longest) | _known(bitmap, hashes)))
 
     sums = counts.mapInArrow(kept, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
