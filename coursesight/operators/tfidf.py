@@ -1,9 +1,8 @@
 """TF-IDF in long form: (document, term) rows weighted with a document-frequency join.
 
-Terms are counted per document, inside the task that reads it, and kept; document
-frequencies are one aggregate over those counts.  The document-frequency table is
-joined back by term: broadcast when its measured size allows, else a shuffle
-join that adaptive execution splits for hot terms.  Two weightings:
+Terms are counted per document and kept; document frequencies are one aggregate
+over those counts, joined back by term.  Adaptive execution broadcasts them if they
+are small and splits hot terms if not.  Two weightings:
 
 * ``idf_plain``:  ``tf * ln((N + 1) / (df + 1))``
 * ``idf_smooth``: ``tf * (ln((N + 1) / (df + 1)) + 1)``, then each document is
