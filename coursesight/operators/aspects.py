@@ -7,7 +7,7 @@ total.  Per course, each score is min-max normalised over the course's reviews
 (``10 * (mean - min) / (max - min)``, 0 when all are equal), and an aspect's
 rating is ``clamp(n_positive - n_negative + 3, 1, 5)``.
 
-The lexicon is compiled into literals so that scoring is a row-local expression; the
+The lexicon is compiled into a constant so that scoring is a row-local expression; the
 only shuffle of the whole job is the per-course aggregate, which Spark
 pre-aggregates in each task, so a course holding a third of all reviews costs
 no more than any other.
@@ -15,11 +15,13 @@ no more than any other.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursesight.functions.text import col_of
+from coursesight.operators.lookup import constant_lookup
 
 # Aspects in output order; a high ``level`` means the course is easy.
 ASPECTS = ("level", "teaching", "reference", "practice")
@@ -45,35 +47,19 @@ def lexicon_weights(seeds: DataFrame, weights: DataFrame, weight_col: str) -> Da
     return joined.groupBy("word").agg(*sums)
 
 
-@dataclass(frozen=True)
-class LexiconLookup:
-    """A weighted lexicon compiled into literals for row-local scoring.
-
-    Tokens are first tested with ``IN (seed words)`` (a hash-set probe); only the
-    few hits read their eight weights from a literal map.
-    """
-
-    words: tuple
-    weights: Column   # map<word, struct<eight weights>>
+Lexicon = Callable[[Column], Column]  # from a token to the struct of its eight weights, or NULL
 
 
-def lexicon_map(lexicon: DataFrame) -> LexiconLookup:
-    rows = lexicon.select("word", *SCORE_COLUMNS).collect()
-    struct_type = "struct<" + ",".join(f"{c}:double" for c in SCORE_COLUMNS) + ">"
-    if not rows:
-        return LexiconLookup((), F.create_map().cast(f"map<string,{struct_type}>"))
-    keys = F.array(*[F.lit(r["word"]) for r in rows])
-    values = F.array(*[F.struct(*[F.lit(float(r[c])).alias(c) for c in SCORE_COLUMNS]) for r in rows])
-    return LexiconLookup(tuple(r["word"] for r in rows), F.map_from_arrays(keys, values))
+def lexicon_map(lexicon: DataFrame) -> Lexicon:
+    """A weighted lexicon, read once, as a constant for row-local scoring."""
+    rows = lexicon.where(F.col("word").isNotNull()).select("word", *SCORE_COLUMNS).collect()
+    weights = {r["word"]: {c: float(r[c]) for c in SCORE_COLUMNS} for r in rows}
+    return constant_lookup(weights, "struct<" + ",".join(f"{c}:double" for c in SCORE_COLUMNS) + ">")
 
 
-def lexicon_hits(tokens, lookup: LexiconLookup) -> Column:
+def lexicon_hits(tokens, lookup: Lexicon) -> Column:
     """array<struct<eight weights>> of the tokens that are seeds, in order."""
-    t = F.col(tokens) if isinstance(tokens, str) else tokens
-    if not lookup.words:
-        return F.filter(F.transform(t, lambda x: F.element_at(lookup.weights, x)), lambda h: h.isNotNull())
-    matched = F.filter(t, lambda x: x.isin(list(lookup.words)))
-    return F.transform(matched, lambda x: F.element_at(lookup.weights, x))
+    return F.filter(F.transform(col_of(tokens), lookup), lambda hit: hit.isNotNull())
 
 
 def score_tokens(hits) -> list[Column]:
@@ -86,7 +72,7 @@ def _adder(field: str):
     return lambda acc, h: acc + h[field]
 
 
-def with_scores(df: DataFrame, tokens, lookup: LexiconLookup) -> DataFrame:
+def with_scores(df: DataFrame, tokens, lookup: Lexicon) -> DataFrame:
     """Add the eight score columns and ``polarity`` (1 good, -1 bad) to ``df``."""
     hit = df.withColumn("__hits", lexicon_hits(tokens, lookup))
     scored = hit.select("*", *score_tokens("__hits")).drop("__hits")

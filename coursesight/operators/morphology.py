@@ -4,19 +4,21 @@ A whitespace word is tagged with the longest prefix that is a ``surface`` of the
 morpheme dictionary, and carries that surface's tag.  Words with no matching
 prefix are dropped.
 
-The dictionary is a fixed table.  It is compiled into literal hash sets, so words
+The dictionary is a fixed table.  It is compiled into one constant, so words
 are tagged row-locally, in batches and streams alike: no join and no shuffle,
 whatever the size of the corpus or the dictionary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursesight.functions.text import col_of, whitespace_words
+from coursesight.operators.lookup import constant_lookup
 
 # Tags kept as content words: common noun, adverb, verb, foreign word, adjective.
 CONTENT_TAGS = ("NNG", "MAG", "VV", "SL", "VA")
@@ -26,27 +28,21 @@ NOUN_TAGS = ("NNG", "NP")
 
 @dataclass(frozen=True)
 class MorphemeDictionary:
-    """A morpheme dictionary compiled into literal hash-set lookups.
+    """A morpheme dictionary compiled into a constant that all tasks can read.
 
-    A prefix is looked up with ``IN (surfaces)``, which Catalyst evaluates as a
-    hash-set probe; the tag of the winning surface comes from one ``IN`` set
-    per tag.  Only prefixes up to the longest surface are tried.
+    Only prefixes up to the longest surface are looked up.  A surface that is listed
+    with several tags has the first of them in alphabetical order.
     """
 
-    surfaces: tuple
-    by_tag: tuple       # ((tag, (surface, ...)), ...)
+    morpheme: Callable[[Column], Column]   # from a prefix to its struct<surface, tag>, or NULL
     max_length: int
 
     @classmethod
     def from_table(cls, morphemes: DataFrame) -> "MorphemeDictionary":
         entries = morphemes.where(F.col("surface").isNotNull() & (F.col("surface") != ""))
-        rows = entries.select("surface", "tag").collect()
-        by_tag: dict = {}
-        for r in rows:
-            by_tag.setdefault(r["tag"], []).append(r["surface"])
+        rows = entries.groupBy("surface").agg(F.min("tag").alias("tag")).collect()
         return cls(
-            surfaces=tuple(sorted({r["surface"] for r in rows})),
-            by_tag=tuple((t, tuple(sorted(v))) for t, v in sorted(by_tag.items(), key=lambda kv: str(kv[0]))),
+            morpheme=constant_lookup({r["surface"]: r.asDict() for r in rows}, "struct<surface:string,tag:string>"),
             max_length=max((len(r["surface"]) for r in rows), default=0),
         )
 
@@ -67,24 +63,13 @@ class MorphemeDictionary:
         return tagged.select(*words.columns, F.col("__m.surface").alias("surface"),
                              F.col("__m.tag").alias("tag"))
 
-    def tag_of(self, surface: Column) -> Column:
-        expr = F.lit(None).cast("string")
-        for tag, surfaces in reversed(self.by_tag):
-            expr = F.when(surface.isin(list(surfaces)), F.lit(tag)).otherwise(expr)
-        return expr
-
     def longest_prefix(self, word) -> Column:
         """struct<surface, tag> of the longest dictionary prefix of ``word``, or NULL."""
         w = col_of(word)
-        if not self.surfaces:
-            return F.lit(None).cast("struct<surface:string,tag:string>")
         top = F.least(F.length(w), F.lit(self.max_length))
         prefixes = F.transform(F.sequence(top, F.lit(1), F.lit(-1)), lambda i: F.substring(w, 1, i))
-        surface = F.get(F.filter(prefixes, lambda p: p.isin(list(self.surfaces))), 0)
-        return F.when(top > 0, F.when(
-            surface.isNotNull(),
-            F.struct(surface.alias("surface"), self.tag_of(surface).alias("tag")),
-        ))
+        found = F.filter(F.transform(prefixes, self.morpheme), lambda m: m.isNotNull())
+        return F.when(top > 0, F.get(found, 0))
 
     def tag_words(self, words) -> Column:
         """array<struct<surface, tag>> of the words' longest prefixes; unmatched words dropped."""

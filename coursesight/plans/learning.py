@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coursesight.functions.times import utc_date
 from coursesight.plans.profiles import SLOT_WEIGHTS, course_tags, profiles_of, weighted_tags
 from coursesight.session import checkpoint_root, output_root, write_parquet
 from coursesight.sources.tables import read_table
@@ -59,21 +60,66 @@ def best_matches(interests: DataFrame, tags: DataFrame, taken: DataFrame, popula
     return left.withColumn("position", position).where(F.col("position") <= length).select("user_id", "position", "course_id", "match")
 
 
-def user_curriculum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For each international-site user, the ten courses not taken yet that best match their interest tags."""
-    out = output_root(spark, data_dir, out_dir)
-    checkpoint_root(spark)
-    tags = course_tags(spark, data_dir).checkpoint()
+def curricula(enrolments: DataFrame, tags: DataFrame, courses: DataFrame) -> DataFrame:
+    """The curriculum of every ``user_id`` that the enrolments in courses of the international site hold.
+
+    ``tags`` has each course's ``id`` and topword columns; ``courses`` is the catalogue.
+    """
     slots = [f"topword{i + 1}" for i in range(len(SLOT_WEIGHTS))]
-    enrolments = read_table(spark, data_dir, "enrolments")
     weighed = F.array(*[F.struct(F.col(slot).alias("tag"), F.lit(weight).alias("weight")) for slot, weight in zip(slots, SLOT_WEIGHTS)])
     interests = profiles_of(weighted_tags(enrolments, tags)).select(
         "user_id", F.filter(weighed, lambda i: i["tag"].isNotNull()).alias("interests")).checkpoint()
     course_tag = tags.select(F.col("id").alias("course_id"), F.explode(F.array(*slots)).alias("tag")).where("tag is not null")
     taken = enrolments.where("platform = 'udemy'").select("user_id", F.col("lecture_id").alias("course_id")).distinct()
-    popularity = (read_table(spark, data_dir, "courses").groupBy(F.col("id").alias("course_id"))
-                  .agg(F.max("num_subscribers").alias("num_subscribers")))
-    return write_parquet(best_matches(interests, course_tag, taken, popularity), f"{out}/user_curriculum")
+    popularity = courses.groupBy(F.col("id").alias("course_id")).agg(F.max("num_subscribers").alias("num_subscribers"))
+    return best_matches(interests, course_tag, taken, popularity)
+
+
+def user_curriculum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each international-site user, the ten courses not taken yet that best match their interest tags."""
+    out = output_root(spark, data_dir, out_dir)
+    checkpoint_root(spark)
+    tags = course_tags(spark, data_dir).checkpoint()
+    found = curricula(read_table(spark, data_dir, "enrolments"), tags, read_table(spark, data_dir, "courses"))
+    return write_parquet(found, f"{out}/user_curriculum")
+
+
+def curriculum_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many users later took a course that their curriculum of the time would have held.
+
+    Each New Year (UTC) within the enrolments is a cut-off: curricula are built from what came
+    before it and compared with what came after, and so are the ten courses with the
+    most users until then that the user had not taken.  Courses that nobody had
+    taken are not popular.  All years are worked out at once, as users of their own.
+    """
+    checkpoint_root(spark)
+    courses = read_table(spark, data_dir, "courses")
+    enrolments = (read_table(spark, data_dir, "enrolments").where("platform = 'udemy'")
+                  .withColumn("since", F.year(utc_date("enrolled_at"))))
+    first, last = enrolments.agg(F.min("since"), F.max("since")).first()
+    later_years = F.explode(F.sequence(F.col("since") + 1, F.lit(last)))
+    before = (enrolments.where(F.col("since") < F.lit(last)).withColumn("year", later_years)
+              .withColumn("user_id", F.struct("year", "user_id")))
+    suggested = (curricula(before, course_tags(spark, data_dir).checkpoint(), courses)
+                 .select("user_id.*", "course_id", F.lit(True).alias("suggested")).checkpoint())
+
+    years = F.explode(F.sequence(F.lit(first) + 1, F.lit(last)))
+    steps = (enrolments.groupBy("user_id", F.col("lecture_id").alias("course_id")).agg(F.min("since").alias("since"))
+             .where(F.lit(first) < F.lit(last)).withColumn("year", years)
+             .select("year", "user_id", "course_id", (F.col("since") < F.col("year")).alias("taken")).checkpoint())
+    most_taken = steps.where("taken").groupBy("year", "user_id").count().agg(F.max("count")).first()[0] or 0
+    by_users = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("users"), "course_id"))
+    # Nobody's ten lie further down than ten and all that the keenest user has taken.
+    popular = (steps.where("taken").join(courses.select(F.col("id").alias("course_id")), "course_id", "left_semi")
+               .groupBy("year", "course_id").agg(F.count(F.lit(1)).alias("users"))
+               .withColumn("place", by_users).where(F.col("place") <= most_taken + CURRICULUM_LENGTH).drop("users"))
+    passed = F.count_if("taken").over(Window.partitionBy("year", "user_id").orderBy(F.asc_nulls_last("place"), "course_id"))
+    outcomes = (steps.join(popular, ["year", "course_id"], "left").withColumn("own_place", F.col("place") - passed).where("not taken")
+                .join(suggested, ["year", "user_id", "course_id"], "left")
+                .groupBy("year", "user_id").agg(F.bool_or(F.coalesce("suggested", F.lit(False))).alias("hit"),
+                                                F.coalesce(F.min("own_place") <= CURRICULUM_LENGTH, F.lit(False)).alias("popular_hit")))
+    return (outcomes.join(suggested, ["year", "user_id"], "left_semi").groupBy("year")
+            .agg(F.count(F.lit(1)).alias("users"), F.count_if("hit").alias("hits"), F.count_if("popular_hit").alias("popular_hits")))
 
 
 def next_courses(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 5) -> DataFrame:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from coursesight.operators.quantiles import exact_quantiles
-from coursesight.plans import keywords
+from coursesight.plans import keywords, learning
 from coursesight.plans.learning import best_matches
+from coursesight.plans.oracles import oracle_queries
 from coursesight.sources.csv import write_csv
 from coursesight.sources.tables import read_table
+from tests.compare import duck
 from tests.conftest import data_root
 
 
@@ -38,6 +42,30 @@ def test_best_matches_equal_scoring_every_course(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_backtest_equals_curricula_built_from_each_past(spark, out_dir, dataset):
+    data_dir = os.path.join(data_root(), dataset)
+    con, want = duck(data_dir), []
+    con.sql("CREATE TABLE every AS SELECT *, year(enrolled_at) AS since FROM enrolments WHERE platform = 'udemy'")
+    first, last = con.sql("SELECT min(since), max(since) FROM every").fetchone()
+    catalogue = {i for i, in con.sql("SELECT id FROM courses").fetchall()}
+    for year in range(first + 1, last + 1):
+        con.sql(f"CREATE OR REPLACE VIEW enrolments AS SELECT * EXCLUDE since FROM every WHERE since < {year}")
+        curriculum, taken, later, users = defaultdict(set), defaultdict(set), defaultdict(set), defaultdict(set)
+        for user, _, course, _ in con.sql(oracle_queries()["user_curriculum"]).fetchall():
+            curriculum[user].add(course)
+        for user, course, since in con.sql("SELECT user_id, lecture_id, since FROM every").fetchall():
+            (taken if since < year else later)[user].add(course)
+            if since < year and course in catalogue:
+                users[course].add(user)
+        ranking = sorted(users, key=lambda course: (-len(users[course]), course))
+        both = [user for user in curriculum if later[user] - taken[user]]
+        hits = [(bool((later[u] - taken[u]) & curriculum[u]),
+                 bool(later[u] & set([c for c in ranking if c not in taken[u]][:10]))) for u in both]
+        want += [(year, len(both), sum(h for h, _ in hits), sum(p for _, p in hits))] if both else []
+    assert want and sorted(map(tuple, learning.curriculum_backtest(spark, data_dir, out_dir).collect())) == want
+
+
 def test_quantiles_of_groups_that_span_partitions(spark):
     chance = random.Random(8)
     values = {"many": [chance.randint(-50, 3000) for _ in range(4000)] + [7] * 1500, "one": [3], "two": [1, 2], None: [5, 5, 9]}
