@@ -1,5 +1,4 @@
 -- The three comments that speak most for and most against each aspect of a course.
--- Seeds that are English stop words never match; the seed lexicon holds none.
 WITH vec AS (
     SELECT word, vector, sqrt(list_sum(list_transform(vector, lambda x: x * x))) AS n FROM word_vectors),
 seeds AS (SELECT DISTINCT word, language FROM aspect_seeds),
@@ -31,7 +30,8 @@ longest AS (
 tokens AS (
     SELECT id, surface AS word FROM korean JOIN longest USING (word) WHERE tag IN ('NNG', 'MAG', 'VV', 'SL', 'VA')
     UNION ALL
-    SELECT id, unnest(string_split(comment, ' ')) FROM comments WHERE language = 'en'),
+    SELECT id, word FROM (SELECT id, unnest(string_split(comment, ' ')) AS word FROM comments WHERE language = 'en')
+    WHERE lower(word) NOT IN {english_stop_words}),
 scores AS (
     SELECT id, aspect, a.polarity, round(sum(w), 6) AS score
     FROM tokens JOIN comments USING (id) JOIN aspect_seeds a USING (word, language) JOIN weights USING (word, language) GROUP BY ALL),

@@ -12,7 +12,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
-PARTS = {"course_topics"}  # statements that only others use
+PARTS = {"course_topics", "english_stop_words"}  # statements that only others use
 
 
 def oracle_queries() -> dict[str, str]:

@@ -47,7 +47,7 @@ def test_backtest_equals_curricula_built_from_each_past(spark, out_dir, dataset)
     data_dir = os.path.join(data_root(), dataset)
     con, want = duck(data_dir), []
     con.sql("CREATE TABLE every AS SELECT *, year(enrolled_at) AS since FROM enrolments WHERE platform = 'udemy'")
-    first, last = con.sql("SELECT min(since), max(since) FROM every").fetchone()
+    (first, last), = con.sql("SELECT min(since), max(since) FROM every").fetchall()
     catalogue = {i for i, in con.sql("SELECT id FROM courses").fetchall()}
     for year in range(first + 1, last + 1):
         con.sql(f"CREATE OR REPLACE VIEW enrolments AS SELECT * EXCLUDE since FROM every WHERE since < {year}")
