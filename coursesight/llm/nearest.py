@@ -12,6 +12,7 @@ on every curve, and no window of bounded size finds them all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -87,18 +88,21 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, vec_id: st
 
     Ties go to the smaller ``vec_id``; fewer candidates are all returned.  Vectors that
     are null, empty, zero or hold null or non-finite components, and rows without an
-    id, take no part; nor do vectors whose length is not the most common one.  Of rows
-    that repeat an id, the one with the smallest hash takes part.  An empty table gives
-    no rows.
+    id, take no part.  Vectors are compared with those of the same length, a search for
+    each length there is.  Of rows that repeat an id, the one with the smallest hash
+    takes part.  An empty table gives no rows.
     """
     checkpoint_root(vectors.sparkSession)
-    valid = (vectors.where(usable(vector) & F.col(f"`{vec_id}`").isNotNull())
-             .select(F.col(f"`{vec_id}`").cast("long").alias("id"), F.col(f"`{vector}`").alias("v")))
-    common = valid.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    valid = valid.where(F.size("v") == common.n).groupBy("id").agg(F.min_by("v", F.xxhash64("v")).alias("v"))
+    rows = (vectors.where(usable(vector) & F.col(f"`{vec_id}`").isNotNull())
+            .select(F.col(f"`{vec_id}`").cast("long").alias("id"), F.col(f"`{vector}`").alias("v")))
+    lengths = sorted(r.n for r in rows.select(F.size("v").alias("n")).distinct().collect())
+    valid = rows.groupBy("id").agg(F.min_by("v", F.xxhash64("v")).alias("v"))
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionAll, [_search(valid.where(F.size("v") == n), every, k) for n in lengths] or [none])
 
+
+def _search(valid: DataFrame, every: int, k: int) -> DataFrame:
+    """``nearest_vectors`` among rows (id, v) with usable vectors of one length."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = matrix(batch.column(1))
@@ -147,7 +151,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, vec_id: st
     queries = (by_curve.drop("least").where(F.col("id") % every == 0).join(first, "id", "left")
                .select("id", F.coalesce("least", F.lit(float("-inf"))).alias("least"), "v", "key")
                .repartitionByRange("key").sortWithinPartitions("key").select("id", "least", "v").mapInArrow(tidy(pack), packed)
-               .select(F.col("ids").alias("query_ids"), "least", F.col("vectors").alias("queries"), F.explode(F.lit(numbers)).alias("block")))
+               .select(F.col("ids").alias("query_ids"), "least", F.col("vectors").alias("queries"), F.explode(F.lit(numbers).cast("array<bigint>")).alias("block")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

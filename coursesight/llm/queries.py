@@ -53,9 +53,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn, and
+    the shard and place there of its first copy."""
     mixed = mix_sources(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
-    return mixed.where("copy = 0").select("row.doc_id", "size", "source_size", "target", "taken")
+    return mixed.where("copy = 0").select("row.doc_id", "size", "source_size", "target", "taken", "shard", "place")
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

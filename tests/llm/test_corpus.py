@@ -207,7 +207,8 @@ def test_vector_links_and_neighbours_match_brute_force(spark, monkeypatch):
     base = draw.normal(size=(60, 16))
     rows = np.concatenate([base, base[:20] + draw.normal(size=(20, 16)) * 0.05, base[:1] + draw.normal(size=(40, 16)) * 0.02, base[:3], base[:3] * 1e200])
     table = [(i, v.tolist(), i % 2, "x") for i, v in enumerate(rows)]
-    odd = [(900, None, 1, "x"), (920, [0.0] * 16, 1, "x"), (940, [float("nan")] * 16, 1, "x"), (960, [None] * 16, 1, "x"), (980, [], 0, "x"), (1000, base[0].tolist(), None, "x")]
+    odd = [(900, None, 1, "x"), (920, [0.0] * 16, 1, "x"), (940, [float("nan")] * 16, 1, "x"), (960, [None] * 16, 1, "x"), (980, [], 0, "x"), (1000, base[0].tolist(), None, "x"),
+           (1020, [1.0, 2.0], 0, "x"), (1021, [3.0, 1.0], 0, "x"), (1023, [3.0], 0, "x")]
     vectors = spark.createDataFrame(table + odd, "vec_id long, embedding array<double>, label int, point string")
     scaled = rows / np.abs(rows).max(1, keepdims=True)
     unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -228,6 +229,7 @@ def test_vector_links_and_neighbours_match_brute_force(spark, monkeypatch):
         scores = everything @ everything[ids == q][0]
         order = [i for i in ids[np.lexsort((ids, -scores))] if i != q][:20]
         assert near[q] == order
+    assert near[1020] == [1021] and set(near) == {*range(0, len(rows), 20), 1000, 1020}  # other lengths are searched among themselves
     for operator in (vector_links.link_vectors, nearest.nearest_vectors):
         assert operator(vectors.limit(0)).count() == 0
 
