@@ -26,6 +26,7 @@ from coursesight.session import checkpoint_root
 CURVES, DIMENSIONS, BITS = 3, 6, 10
 WINDOW = 100   # neighbours on either side of a query along each curve
 BLOCK = 4096   # vectors, or queries, in one row of the exact search
+SHARE = 16     # blocks that one copy of the queries is compared with, in large tables
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -62,9 +63,11 @@ def curve_keys(rows: np.ndarray, curve: int, seed: int = 5) -> np.ndarray:
 def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Of each row of scores the ``k`` best that reach ``least``, ties to smaller ids, without the query itself."""
     scores = np.where(queries[:, None] == ids[None, :], -np.inf, scores)
-    if scores.shape[1] > k:
+    reach = scores >= least[:, None]
+    if scores.shape[1] > k and np.count_nonzero(reach) > 4 * k * len(scores):  # else sorting the few is cheaper
         least = np.maximum(least, -np.partition(-scores, k - 1, axis=1)[:, k - 1])
-    row, column = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
+        reach = scores >= least[:, None]
+    row, column = np.nonzero(reach & np.isfinite(scores))
     order = np.lexsort((ids[column], -scores[row, column], row))
     row, column = row[order], column[order]
     rank = np.arange(len(row)) - np.searchsorted(row, row)
@@ -147,24 +150,40 @@ def _search(valid: DataFrame, every: int, k: int) -> DataFrame:
     by_curve = placed.select("id", F.lit(0.0).alias("least"), "v", F.col("keys")[0].alias("key"))
     blocks = (by_curve.repartitionByRange("key").sortWithinPartitions("key").select("id", "least", "v").mapInArrow(tidy(pack), packed)
               .drop("least").checkpoint())
-    numbers = [r.block for r in blocks.select("block").collect()]  # one for thousands of vectors
+    # Each share of the blocks meets one copy of the queries; a small table has enough shares to use every core.
+    n_blocks, n_parts = blocks.count(), blocks.rdd.getNumPartitions()
+    shares = max(1, min(n_blocks, 2 * valid.sparkSession.sparkContext.defaultParallelism), -(-n_blocks // SHARE))
+    number = F.shiftright("block", 32) + F.col("block").bitwiseAND(F.lit((1 << 32) - 1)) * n_parts
+    blocks = blocks.select(F.pmod(number, F.lit(shares)).alias("share"), "ids", "vectors").repartition(4 * shares, "share")
     queries = (by_curve.drop("least").where(F.col("id") % every == 0).join(first, "id", "left")
                .select("id", F.coalesce("least", F.lit(float("-inf"))).alias("least"), "v", "key")
                .repartitionByRange("key").sortWithinPartitions("key").select("id", "least", "v").mapInArrow(tidy(pack), packed)
-               .select(F.col("ids").alias("query_ids"), "least", F.col("vectors").alias("queries"), F.explode(F.lit(numbers).cast("array<bigint>")).alias("block")))
+               .select(F.col("ids").alias("query_ids"), "least", F.col("vectors").alias("queries"),
+                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))).alias("share"))
+               .repartition(4 * shares, "share"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, floor = np.empty(0, np.int64), np.empty(0)
         for batch in batches:
             for query_ids, least, queries, ids, rows in zip(*(c for c in batch.columns)):
                 query_ids, ids = (np.frombuffer(x.as_buffer(), "<i8") for x in (query_ids, ids))
                 least, queries, rows = (np.frombuffer(x.as_buffer(), "<f8") for x in (least, queries, rows))
                 queries, rows = queries.reshape(len(query_ids), -1), rows.reshape(len(ids), -1)
+                if not np.array_equal(query_ids, last):
+                    last, floor = query_ids.copy(), least.copy()
                 for i in range(0, len(query_ids), 256):
                     part = slice(i, i + 256)
-                    # The windows' scores may differ in the last bits from those computed here.
-                    floor = least[part] - 1e-9 * np.abs(least[part])
-                    yield _rows(*_best(query_ids[part], ids, _dot(queries[part], rows), np.where(np.isfinite(floor), floor, -np.inf), k))
-
-    found = (queries.join(blocks, "block").select("query_ids", "least", "queries", "ids", "vectors").mapInArrow(tidy(search), _FOUND))
+                    # Scores of the windows and of other blocks may differ in the last bits from those computed here.
+                    slack = np.where(np.isfinite(floor[part]), floor[part] - 1e-9 * np.abs(floor[part]), -np.inf)
+                    found = _best(query_ids[part], ids, _dot(queries[part], rows), slack, k)
+                    yield _rows(*found)
+                    # Where this block alone gives k vectors, later ones must reach the last of them.
+                    full = np.flatnonzero(found[0][k - 1:] == found[0][:max(0, len(found[0]) - k + 1)])
+                    at = i + np.flatnonzero(np.isin(query_ids[part], found[0][full]))
+                    floor[at] = np.maximum(floor[at], found[2][full + k - 1])
+
+    # Copies of the queries are large; sent to every machine they would pass through the driver.
+    found = (queries.hint("merge").join(blocks, "share").select("query_ids", "least", "queries", "ids", "vectors")
+             .mapInArrow(tidy(search), _FOUND))
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

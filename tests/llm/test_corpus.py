@@ -234,6 +234,15 @@ def test_vector_links_and_neighbours_match_brute_force(spark, monkeypatch):
         assert operator(vectors.limit(0)).count() == 0
 
 
+def test_copies_of_queries_are_not_broadcast(spark):
+    # Every share of the table meets a copy of the queries, so together they outgrow any one machine.
+    draw = np.random.default_rng(8).normal(size=(300, 8))
+    found = nearest.nearest_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw)], "vec_id long, embedding array<double>"))
+    assert len(found.collect()) == 15 * 20
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [share" in plan and "Broadcast" not in plan
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(nearest.hilbert_keys(cells, 3))]
