@@ -96,29 +96,37 @@ def curriculum_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
     courses = read_table(spark, data_dir, "courses")
     enrolments = (read_table(spark, data_dir, "enrolments").where("platform = 'udemy'")
                   .withColumn("since", F.year(utc_date("enrolled_at"))))
-    first, last = enrolments.agg(F.min("since"), F.max("since")).first()
-    later_years = F.explode(F.sequence(F.col("since") + 1, F.lit(last)))
-    before = (enrolments.where(F.col("since") < F.lit(last)).withColumn("year", later_years)
-              .withColumn("user_id", F.struct("year", "user_id")))
+    last = enrolments.agg(F.max("since")).first()[0]
+    # A curriculum changes only with its user's enrolments, and only counts if some follow.  So one is
+    # built after each year in which a user enrols, but the last; ``state`` is the first cut-off it holds for.
+    active = enrolments.groupBy("user_id").agg(F.sort_array(F.collect_set("since")).alias("active"))
+    enrolments = enrolments.join(active, "user_id").checkpoint()
+    states = F.transform(F.filter(F.slice("active", 1, F.size("active") - 1), lambda year: year >= F.col("since")), lambda year: year + 1)
+    before = (enrolments.where(F.size("active") > 1).withColumn("state", F.explode(states))
+              .withColumn("user_id", F.struct("state", "user_id")).drop("active"))
     suggested = (curricula(before, course_tags(spark, data_dir).checkpoint(), courses)
                  .select("user_id.*", "course_id", F.lit(True).alias("suggested")).checkpoint())
 
-    years = F.explode(F.sequence(F.lit(first) + 1, F.lit(last)))
-    steps = (enrolments.groupBy("user_id", F.col("lecture_id").alias("course_id")).agg(F.min("since").alias("since"))
-             .where(F.lit(first) < F.lit(last)).withColumn("year", years)
-             .select("year", "user_id", "course_id", (F.col("since") < F.col("year")).alias("taken")).checkpoint())
+    firsts = (enrolments.groupBy("user_id", F.col("lecture_id").alias("course_id"))
+              .agg(F.min("since").alias("since"), F.first("active").alias("active")).checkpoint())
+    steps = (firsts.where(F.size("active") > 1)
+             .withColumn("year", F.explode(F.sequence(F.element_at("active", 1) + 1, F.element_at("active", -1))))
+             .select("year", "user_id", "course_id", (F.col("since") < F.col("year")).alias("taken"),
+                     (F.array_max(F.filter("active", lambda year: year < F.col("year"))) + 1).alias("state")))
     most_taken = steps.where("taken").groupBy("year", "user_id").count().agg(F.max("count")).first()[0] or 0
     by_users = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("users"), "course_id"))
     # Nobody's ten lie further down than ten and all that the keenest user has taken.
-    popular = (steps.where("taken").join(courses.select(F.col("id").alias("course_id")), "course_id", "left_semi")
-               .groupBy("year", "course_id").agg(F.count(F.lit(1)).alias("users"))
+    popular = (firsts.where(F.col("since") < F.lit(last)).groupBy("since", "course_id").agg(F.count(F.lit(1)).alias("users"))
+               .join(courses.select(F.col("id").alias("course_id")), "course_id", "left_semi")
+               .withColumn("year", F.explode(F.sequence(F.col("since") + 1, F.lit(last))))
+               .groupBy("year", "course_id").agg(F.sum("users").alias("users"))
                .withColumn("place", by_users).where(F.col("place") <= most_taken + CURRICULUM_LENGTH).drop("users"))
     passed = F.count_if("taken").over(Window.partitionBy("year", "user_id").orderBy(F.asc_nulls_last("place"), "course_id"))
     outcomes = (steps.join(popular, ["year", "course_id"], "left").withColumn("own_place", F.col("place") - passed).where("not taken")
-                .join(suggested, ["year", "user_id", "course_id"], "left")
-                .groupBy("year", "user_id").agg(F.bool_or(F.coalesce("suggested", F.lit(False))).alias("hit"),
+                .join(suggested, ["state", "user_id", "course_id"], "left")
+                .groupBy("year", "user_id", "state").agg(F.bool_or(F.coalesce("suggested", F.lit(False))).alias("hit"),
                                                 F.coalesce(F.min("own_place") <= CURRICULUM_LENGTH, F.lit(False)).alias("popular_hit")))
-    return (outcomes.join(suggested, ["year", "user_id"], "left_semi").groupBy("year")
+    return (outcomes.join(suggested, ["state", "user_id"], "left_semi").groupBy("year")
             .agg(F.count(F.lit(1)).alias("users"), F.count_if("hit").alias("hits"), F.count_if("popular_hit").alias("popular_hits")))
 
 

@@ -92,3 +92,15 @@ def test_awkward_keywords_survive_the_file(spark, out_dir, tmp_path):
     tags = keywords.tags_from_keyword_file(spark, str(tmp_path / "file"), os.path.join(data_root(), "sf0.001"), out_dir)
     got = {r.id: {x for x in r[1:] if x is not None} for r in tags.collect()}
     assert got == {1: set(items[:5]), 2: set(items[5:])}
+
+
+def test_backtest_builds_a_curriculum_only_where_one_changes(spark, monkeypatch):
+    from coursesight.plans import learning
+
+    seen, build = [], learning.curricula
+    monkeypatch.setattr(learning, "curricula", lambda enrolments, *rest: seen.append(enrolments) or build(enrolments, *rest))
+    folder = f"{data_root()}/sf0.001"
+    learning.curriculum_backtest(spark, folder)
+    years = spark.read.parquet(f"{folder}/enrolments.parquet").where("platform = 'udemy'").groupBy("user_id").agg(
+        F.count_distinct(F.year("enrolled_at")).alias("n")).agg(F.sum(F.col("n") - 1)).first()[0]
+    assert seen[0].select("user_id").distinct().count() == years
