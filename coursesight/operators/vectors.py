@@ -10,6 +10,10 @@ at most ``k`` rows per query, however large the vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,10 +109,45 @@ def scalar_int(df: DataFrame, agg: Column) -> int:
     return int(value or 0)
 
 
-def _signs(word: Column, dim: int, seed: int) -> list[Column]:
-    """``dim`` pseudo-random signs (1 or -1) of a word, from the bits of its hashes."""
-    hashes = [F.xxhash64(F.lit(seed + i), word) for i in range(-(-dim // 64))]
-    return [F.lit(1) - F.lit(2) * F.shiftrightunsigned(hashes[j // 64], j % 64).bitwiseAND(F.lit(1)) for j in range(dim)]
+_CHUNK = 50_000  # tokens whose contexts are summed at once
+
+
+def _context_sums(dim: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From rows of tokens and their hashes to words with the number and the summed signatures of the
+    tokens up to ``window`` places around them, one row per word and chunk of rows."""
+    def chunk(tokens: pa.Array, hashes: pa.Array) -> pa.RecordBatch:
+        words, ends = tokens.flatten(), np.cumsum(tokens.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+        n = len(words)
+        bits = hashes.flatten().flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+        # Signs of 1 or -1 from the bits of each token's hashes, and a 1 to count it; nulls are no context.
+        signs = np.ones((n, dim + 1), np.int64)
+        for j in range(dim):
+            signs[:, j] -= 2 * (bits[:, j // 64] >> (j % 64) & 1)
+        known = words.is_valid().to_numpy(zero_copy_only=False)
+        signs[~known] = 0
+        before = np.concatenate([np.zeros((1, dim + 1), np.int64), np.cumsum(signs, axis=0)])
+        at = np.arange(n)
+        row = np.searchsorted(ends, at, side="right")
+        first = np.where(row > 0, ends[row - 1], 0)
+        near = before[np.minimum(at + window + 1, ends[row])] - before[np.maximum(at - window, first)] - signs
+        coded = words.filter(pa.array(known)).dictionary_encode()
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        order = np.argsort(codes, kind="stable")
+        starts = np.searchsorted(codes[order], np.arange(len(coded.dictionary)))
+        sums = np.add.reduceat(near[known][order], starts) if len(starts) else near[:0]
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sums) + 1) * dim, pa.int32()), pa.array(sums[:, :dim].ravel()))
+        return pa.RecordBatch.from_arrays([coded.dictionary, pa.array(sums[:, dim]), lists], ["word", "n", "sums"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, hashes = batch.columns
+            places = np.cumsum(tokens.value_lengths().to_numpy(zero_copy_only=False)) // _CHUNK
+            cuts = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)]
+            for start, end in zip(cuts, cuts[1:]):
+                if end > start:
+                    yield chunk(tokens.slice(start, end - start), hashes.slice(start, end - start))
+
+    return work
 
 
 def fit_word_vectors(token_lists: DataFrame, tokens: str, dim: int, seed: int, window: int = 5) -> DataFrame:
@@ -121,15 +160,11 @@ def fit_word_vectors(token_lists: DataFrame, tokens: str, dim: int, seed: int, w
     are partitioned.  Every token is kept; one that never has a neighbour gets a zero vector.
     """
     t = F.col(tokens)
-    near = lambda i: F.concat(F.slice(t, F.greatest(i + 1 - window, F.lit(1)), F.least(i, F.lit(window))),
-                              F.slice(t, i + 2, F.lit(window)))
-    found = (token_lists.where(F.size(t) > 0)
-             .select(F.explode(F.transform(t, lambda w, i: F.struct(w.alias("word"), near(i).alias("near")))).alias("x"))
-             .select("x.word", F.explode_outer("x.near").alias("context")).where("word is not null"))
-    pairs = found.groupBy("word", "context").agg(F.count("context").alias("n"))
-    sums = pairs.groupBy("word").agg(
-        F.sum("n").alias("n"),
-        F.array(*[F.sum(F.col("n") * sign) for sign in _signs(F.col("context"), dim, seed)]).alias("sums"))
+    hashes = F.transform(t, lambda w: F.array(*[F.xxhash64(F.lit(seed + i), w) for i in range(-(-dim // 64))]))
+    found = (token_lists.where(F.size(t) > 0).select(t, hashes.alias("hashes"))
+             .mapInArrow(_context_sums(dim, window), "word string, n bigint, sums array<bigint>"))
+    sums = found.groupBy("word").agg(
+        F.sum("n").alias("n"), F.array(*[F.sum(F.col("sums")[j]) for j in range(dim)]).alias("sums"))
     checkpoint_root(token_lists.sparkSession)
     sums = sums.checkpoint()
     total = sums.agg(F.sum("n"), *[F.sum(F.col("sums")[j]) for j in range(dim)]).first()  # one row of sums

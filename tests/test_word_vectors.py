@@ -48,3 +48,23 @@ def test_results_survive_jobs_that_build_on_them(spark, out_dir):
     tags = keywords.course_tags_en(spark, data_dir, out_dir)
     profiles.user_profiles(spark, data_dir, out_dir)
     assert tags.count() > 0
+
+
+def test_contexts_are_summed_before_they_leave_a_task():
+    import numpy as np
+    import pyarrow as pa
+
+    from coursesight.operators.vectors import _context_sums
+
+    # Words and hashes made up for the test: of a hash, the lowest two bits give the signs.
+    rows = [["a", "b", None, "a"], ["c"], ["b", "a"] * 40]
+    hashes = {"a": 0, "b": 1, "c": 2, None: 3}
+    batch = pa.RecordBatch.from_arrays([pa.array(rows), pa.array([[[hashes[w]] for w in row] for row in rows], pa.list_(pa.list_(pa.int64())))], ["t", "h"])
+    (found,) = _context_sums(2, 2)(iter([batch]))
+    expected = {w: np.zeros(3, int) for w in "abc"}
+    for row in rows:
+        for i, w in enumerate(row):
+            near = [x for j, x in enumerate(row) if x and 0 < abs(i - j) <= 2]
+            if w:
+                expected[w] += [len(near), *(sum(1 - 2 * (hashes[x] >> bit & 1) for x in near) for bit in (0, 1))]
+    assert {r["word"]: [r["n"], *r["sums"]] for r in found.to_pylist()} == {w: x.tolist() for w, x in expected.items()}
