@@ -279,16 +279,18 @@ def hashed_review_terms(spark: SparkSession, data_dir: str, out_dir: str | None
                         buckets: int = 10_000) -> DataFrame:
     """Per course, term counts hashed into ``buckets`` buckets (MurmurHash3, seed 42).
 
-    Tokens are counted per course first; Spark ML's ``HashingTF`` then hashes each
-    course's distinct tokens once.
+    Spark ML's ``HashingTF`` hashes and counts each review's tokens, so that only buckets,
+    not words, are held and shuffled to add up a course's counts.
     """
     from pyspark.ml.feature import HashingTF
 
-    counts = course_review_tokens_of(read_table(spark, data_dir, "course_reviews"), lower_tokens("comment"))
+    reviews = spread(read_table(spark, data_dir, "course_reviews").select("course_id", "comment"))
     hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets).transform(
-        counts.withColumn("tokens", F.array("token")))
-    return (hashed.groupBy("course_id", F.unwrap_udt("tf")["indices"][0].alias("bucket"))
-            .agg(F.sum("count").alias("term_count")))
+        reviews.select("course_id", lower_tokens("comment").alias("tokens")))
+    tf = F.unwrap_udt("tf")
+    counts = hashed.select("course_id", F.explode(F.arrays_zip(tf["indices"].alias("bucket"), tf["values"].alias("n"))).alias("c"))
+    return (counts.groupBy("course_id", F.col("c.bucket").alias("bucket"))
+            .agg(F.sum(F.col("c.n").cast("long")).alias("term_count")))
 
 
 def skill_word_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -55,3 +55,10 @@ def test_buckets_match_brute_force(spark, out_dir):
             bucket = murmur3_32(token.encode("utf-8"), 42) % 10_000
             expected[(r["course_id"], bucket)] = expected.get((r["course_id"], bucket), 0) + 1
     assert got == expected
+
+
+def test_review_terms_are_added_up_by_bucket(spark):
+    from coursesight.plans.keywords import hashed_review_terms
+
+    plan = hashed_review_terms(spark, f"{data_root()}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "bucket#" in plan and "token#" not in plan  # words would make the sums' memory grow with the vocabulary
