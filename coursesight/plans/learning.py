@@ -11,6 +11,7 @@ from coursesight.session import checkpoint_root, output_root, write_parquet
 from coursesight.sources.tables import read_table
 
 CURRICULUM_LENGTH = 10
+WANTED_A_TASK = 50_000  # more users take more tasks, not larger ones
 
 
 def _combinations(items: Column, at_most: int, empty: str) -> Column:
@@ -44,7 +45,7 @@ def best_matches(interests: DataFrame, tags: DataFrame, taken: DataFrame, popula
     users = interests.join(taken.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_taken")), "user_id", "left").withColumn(
         "wanted", F.coalesce("n_taken", F.lit(0)) + length)
     # As a constant, the longest list bounds what each task keeps before the shuffle.
-    longest = users.agg(F.max("wanted")).first()[0] or 0
+    longest, wanted = (n or 0 for n in users.agg(F.max("wanted"), F.sum("wanted")).first())
     index = (per_course.select("course_id", "num_subscribers", F.explode(_combinations(F.col("tags"), most_tags, "string")).alias("combination"))
              .withColumn("rank", rank).where(F.col("rank") <= longest))
 
@@ -52,9 +53,13 @@ def best_matches(interests: DataFrame, tags: DataFrame, taken: DataFrame, popula
     lookups = users.select("user_id", "wanted", F.explode(_combinations(own, most_tags, "struct<tag: string, weight: double>")).alias("own")).select(
         "user_id", "wanted", F.transform("own", lambda i: i["tag"]).alias("combination"),
         F.aggregate("own", F.lit(0.0), lambda total, i: total + i["weight"]).alias("match"))
-    found = lookups.join(index, "combination").where("rank <= wanted")
-    courses = found.groupBy("user_id", "course_id").agg(F.max("match").alias("match"), F.first("num_subscribers").alias("num_subscribers"))
-    left = courses.join(taken, ["user_id", "course_id"], "left_anti")
+    found = lookups.join(index, "combination").where("rank <= wanted").select("user_id", "course_id", "match", "num_subscribers")
+    # All that concerns a user lies in one task from here on, what they have taken included.
+    known = taken.dropna().select("user_id", "course_id", F.lit(None).cast("double").alias("match"), F.lit(None).cast("bigint").alias("num_subscribers"))
+    left = (found.withColumn("taken", F.lit(False)).union(known.withColumn("taken", F.lit(True)))
+            .repartition(wanted // WANTED_A_TASK + 1, "user_id").groupBy("user_id", "course_id")
+            .agg(F.max("match").alias("match"), F.max("num_subscribers").alias("num_subscribers"), F.bool_or("taken").alias("taken"))
+            .where(~F.col("taken")))
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(
         F.desc("match"), F.desc_nulls_last("num_subscribers"), "course_id"))
     return left.withColumn("position", position).where(F.col("position") <= length).select("user_id", "position", "course_id", "match")

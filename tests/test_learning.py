@@ -42,6 +42,17 @@ def test_best_matches_equal_scoring_every_course(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_more_users_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(learning, "WANTED_A_TASK", 40)
+    users = spark.range(400).withColumnRenamed("id", "user_id")
+    found = best_matches(
+        users.withColumn("interests", F.expr("array(named_struct('tag', 'web', 'weight', 3D))")),
+        spark.createDataFrame([(7, "web")], "course_id long, tag string"),
+        users.limit(0).withColumn("course_id", F.lit(1)), spark.createDataFrame([(7, 1)], "course_id long, num_subscribers long"))
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in tasks) == 400 and len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 def test_backtest_equals_curricula_built_from_each_past(spark, out_dir, dataset):
     data_dir = os.path.join(data_root(), dataset)
