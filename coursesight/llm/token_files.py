@@ -29,7 +29,7 @@ from coursesight.llm.batches import bound_batches, tidy
 from coursesight.llm.tokens import encoder, tokenizer_path
 
 _NULL_ID = np.iinfo("<i8").min
-_TEXTS = 500  # encoded at once
+_TEXTS = 2000  # encoded at once
 
 SHARD = "shard int, name string, width int, documents bigint, tokens bigint"
 

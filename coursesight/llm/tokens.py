@@ -1,10 +1,9 @@
 """Token ids of whole texts, encoded inside tasks with a byte-level BPE tokenizer.
 
 The tokenizer's split pattern always starts a new token at a space that a
-non-space character follows, at a line feed between two such characters, and at
-a full stop or comma after a letter.  A text can therefore be cut there, and
-each piece encoded once and remembered: running text repeats its words, so most
-of it is encoded by lookup.
+non-space character follows.  A text can therefore be cut there, and each distinct
+word encoded once and remembered: running text repeats its words, so most of it is
+encoded by lookup.
 """
 
 from __future__ import annotations
@@ -12,20 +11,31 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 
+from coursesight.llm.words import distinct_words, put_together
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_CUT = re.compile(r" (?=\S)")
-# A space before white space, as UTF-8 (a few other characters may match too), or at the end.
-_NO_CUT = re.compile(rb" (?:[\x00-\x20]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2[\x80\x81]|\xe3\x80\x80|\Z)")
-_REMEMBERED_PIECES = 800_000  # about 140 MB
-_LONGEST_REMEMBERED = 48      # bytes
-_TOGETHER = 1000              # pieces encoded at once; the tokenizer's own records of them are large
+# What the split pattern makes of Latin letters, digits, signs and line feeds.  Other characters,
+# and apostrophes, which may start a token of several letters, are left to the tokenizer.
+_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|\n+(?!\S)|\n").findall
+_REMEMBERED_WORDS = 800_000   # about 140 MB
+_LONGEST_REMEMBERED = 48      # characters
+_TOGETHER = 1000              # words encoded at once; the tokenizer's own records of them are large
+
+
+def _byte_signs() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: most as themselves, the others as signs from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_SIGNS = _byte_signs()
 
 
 def tokenizer_path(path: str | None) -> str:
@@ -33,6 +43,23 @@ def tokenizer_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class _Words(dict):
+    """Ids of words as little-endian unsigned 32-bit integers; a word has the space before it, if there is one.
+
+    A missing word must be a single one to the split pattern.
+    """
+
+    def __init__(self, known, tokenize):
+        super().__init__(known)
+        self.tokenize = tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        signs = f"Ġ{word[1:]}" if word[0] == " " and word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        ids = [token.id for token in self.tokenize(signs)]
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class Encoder:
     """Encodes UTF-8 texts as the library does by default: strings of special tokens get their own ids."""
 
@@ -43,101 +70,65 @@ class Encoder:
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.line_feed, = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        # Piece -> its ids as little-endian unsigned 32-bit integers: with a space before it, and without.
-        self.spaced: dict[bytes, bytes] = {}
-        self.plain: dict[bytes, bytes] = {}
+        self.words = _Words({"": b""}, self.tokenizer.model.tokenize)
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; none for null."""
+        if not texts:
+            return []
         whole = {}
         for token in self.special:  # what stands next to one depends on it, so such texts are not cut up
             whole.update((i, text) for i, text in enumerate(texts) if text and token in text)
-        if whole:
-            texts = [None if i in whole else text for i, text in enumerate(texts)]
-        split = [self._pieces(text) for text in texts]
-        if len(self.spaced) + len(self.plain) > _REMEMBERED_PIECES:
-            self.forget(_REMEMBERED_PIECES // 2)
-        unknown: set[bytes] = set()
-        for pieces in split:
-            unknown.update(pieces[1:])
-        unknown -= self.spaced.keys()
-        heads = {pieces[0] for pieces in split}
-        long = self._learn(unknown, heads)
-        spaced, plain = self.spaced.__getitem__, self.plain.__getitem__
-        found = [b"" if not text else plain(pieces[0]) + b"".join(map(spaced, pieces[1:]))
-                 for text, pieces in zip(texts, split)]
-        for store, piece in long:
-            store.pop(piece, None)
+        if len(self.words) > _REMEMBERED_WORDS:
+            self.forget(_REMEMBERED_WORDS // 2)
+
+        words, codes, starts = distinct_words([b"" if i in whole else text or b"" for i, text in enumerate(texts)])
+        found = list(map(self.words.get, words))
+        if new := list(dict.fromkeys(word for word, ids in zip(words, found) if ids is None)):
+            self._learn(new)
+            found = list(map(self.words.__getitem__, words))
+            for word in new:
+                if len(word) > _LONGEST_REMEMBERED:
+                    del self.words[word]
+        encoded = put_together(found, codes, starts)
         for i, text in whole.items():
-            ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-            found[i] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+            own = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            encoded[i] = struct.pack(f"<{len(own)}I", *own)
+        return encoded
 
-    def forget(self, but: int = _REMEMBERED_PIECES // 6) -> None:
-        """Keep some pieces only, those that came first: most frequent ones are among them.
+    def forget(self, but: int = _REMEMBERED_WORDS // 6) -> None:
+        """Keep some words only, those that came first: most frequent ones are among them.
         Tasks end with this, as idle workers keep their memory."""
-        self.spaced = dict(islice(self.spaced.items(), but))
-        self.plain = dict(islice(self.plain.items(), but // 4))
-
-    @staticmethod
-    def _pieces(text: bytes | None) -> list[bytes]:
-        """The text cut at spaces, but for those that white space or nothing follows."""
-        if text and _NO_CUT.search(text):
-            return [piece.encode() for piece in _CUT.split(text.decode())]
-        return (text or b"").split(b" ")
-
-    def _learn(self, spaced: set[bytes], plain: set[bytes]) -> list[tuple[dict, bytes]]:
-        """Remember the ids of the pieces; returns those too long to be kept."""
-        parts = {}  # composite piece -> (first part, what follows without a space)
-        for piece in spaced:
-            if piece.isalpha():
-                continue
-            first, follows = piece, []
-            if b"\n" in piece and all(map(_solid, lines := piece.split(b"\n"))):
-                first, follows = lines[0], [x for line in lines[1:] for x in (b"\n", line)]
-            if first.endswith((b".", b",")) and first[:-1].isalpha():
-                first, follows = first[:-1], [first[-1:], *follows]
-            if follows:
-                parts[piece] = first, follows
-                plain.update(follows)
-        self._add(self.spaced, " ", (spaced - parts.keys()) | {first for first, _ in parts.values()})
-        self._add(self.plain, "", plain)
-        for piece, (first, follows) in parts.items():
-            self.spaced[piece] = self.spaced[first] + b"".join(map(self.plain.__getitem__, follows))
-        return [(self.spaced, p) for p in spaced if len(p) > _LONGEST_REMEMBERED] + [
-            (self.plain, p) for p in plain if len(p) > _LONGEST_REMEMBERED]
-
-    def _add(self, known: dict[bytes, bytes], prefix: str, pieces: set[bytes]) -> None:
-        tokenize = self.tokenizer.model.tokenize
-        new, word = [], prefix.replace(" ", "\u0120")  # how byte-level vocabularies write a space
-        for piece in pieces - known.keys():
-            if piece.isalpha():  # A-Z only: one word to the split pattern, so the model can have it as it is
-                ids = [token.id for token in tokenize(word + piece.decode())]
-                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self.words = _Words(islice(self.words.items(), but), self.words.tokenize)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        others = []
+        for word in words:
+            parts = _PARTS(word)
+            if len(parts) == 1 and parts[0] == word:
+                self.words[word]
+            elif "".join(parts) == word:
+                self.words[word] = b"".join(map(self.words.__getitem__, parts))
             else:
-                new.append(piece)
-        for part in (new[i:i + _TOGETHER] for i in range(0, len(new), _TOGETHER)):
-            known.update(zip(part, self._ids([p.decode() for p in part], prefix)))
+                others.append(word)
+        for part in (others[i:i + _TOGETHER] for i in range(0, len(others), _TOGETHER)):
+            self.words.update(zip(part, self._ids(part)))
 
-    def _ids(self, pieces: list[str], prefix: str) -> Iterator[bytes]:
-        """Ids of each piece, with the prefix before it.
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word by the whole tokenizer.
 
-        Pieces without white space are encoded as the lines of one text: a line feed
+        Words without white space are encoded as the lines of one text: a line feed
         between them is always a token of its own.
         """
-        lines = f"\n{prefix}" + f"\n{prefix}".join(pieces)
-        one_text = lines.split() == pieces
-        found = self.tokenizer.encode_batch_fast([lines] if one_text else [prefix + p for p in pieces], add_special_tokens=False)
+        lines = "\n" + "\n".join(words)
+        one_text = lines.split() == [word.removeprefix(" ") for word in words]
+        found = self.tokenizer.encode_batch_fast([lines] if one_text else words, add_special_tokens=False)
         if not one_text:
-            return (struct.pack(f"<{len(e)}I", *e.ids) for e in found)
+            return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
         ids = np.array(found[0].ids, "<u4")
         starts, ids = (np.flatnonzero(ids == self.line_feed) * 4).tolist(), ids.tobytes()
-        return (ids[a + 4:b] for a, b in zip(starts, [*starts[1:], len(ids)]))
-
-
-def _solid(line: bytes) -> bool:
-    """Whether the line neither is empty nor starts or ends with white space."""
-    return bool(line) and (line.isalnum() or line.decode() == line.decode().strip())
+        return [ids[a + 4:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
 
 
 @lru_cache(maxsize=2)
