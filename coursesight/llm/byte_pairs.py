@@ -17,10 +17,9 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, filterfalse, islice
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType
 
 from coursesight.llm.batches import tidy
+from coursesight.llm.words import distinct_words, put_together
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The pattern starts a new piece at every space before a character that is no white space.
-_CUT = re.compile(r" (?=\S)")
-_OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 _SIGNS = frozenset(".,;:!?)")
 _REMEMBERED = 800_000         # words, about 250 MB with what they decode to
 _LONGEST_REMEMBERED = 48      # characters of a word, or bytes of its ids
@@ -94,8 +91,8 @@ class BytePairs:
         self._load("merges", pa.table(list(map(pa.array, zip(*merges))), ["pair", "merged"]))
         # Bytes as the characters of the same number, as only texts can be put together.
         self._load("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "part": [t.decode("latin-1") for t in self.ranks]}))
-        self.spaced: dict[str, bytes] = {}  # word with a space before it -> its ids
-        self.decoded = {b"": b""}           # run of ids -> its bytes
+        self.words: dict[str, bytes] = {}  # word, with the space before it if there is one -> its ids
+        self.decoded = {b"": b""}          # run of ids -> its bytes
 
     def _load(self, name: str, rows: pa.Table) -> None:
         self.duck.register("loaded", rows)
@@ -118,25 +115,31 @@ class BytePairs:
             ids.update((piece, data[a:b]) for piece, a, b in zip(new, ends, ends[1:]))
         return [ids.get(piece, b"") for piece in pieces]
 
+    def encode_words(self, texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Ids of the words of texts, as little-endian 32-bit integers, and where they stand: see ``distinct_words``.
+
+        The pattern starts a new piece at every space before a character that is no white space.
+        """
+        words, codes, starts = distinct_words([text.encode() for text in texts])
+        found = list(map(self.words.get, words))
+        if new := {word: self._pieces(word) for word, ids in zip(words, found) if ids is None}:
+            pieces = list(set(chain.from_iterable(new.values())) - self.words.keys())
+            self.words.update(zip(pieces, self.contract([piece.encode() for piece in pieces])))
+            self.words.update([(word, b"".join(map(self.words.__getitem__, parts))) for word, parts in new.items() if len(parts) != 1])
+            found = list(map(self.words.__getitem__, words))
+            self.words = _bounded(self.words, {*new, *pieces})
+        return found, codes, starts
+
     def encode(self, texts: list[str]) -> list[list[bytes]]:
-        """Ids of whole texts, word by word, as little-endian 32-bit integers."""
-        split = [_CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
-        heads = [words.pop(0) for words in split]
-        new = _unknown(split, self.spaced)
-        pieces = [self._pieces(f" {word}") for word in new] + list(map(self.pieces_of, heads))
-        distinct = list(set(chain.from_iterable(pieces)))
-        ids = dict(zip(distinct, self.contract([piece.encode() for piece in distinct]))).__getitem__
-        found = [b"".join(map(ids, parts)) for parts in pieces]
-        self.spaced.update(zip(new, found))
-        encoded = [[head, *map(self.spaced.__getitem__, words)] for head, words in zip(found[len(new):], split)]
-        self.spaced = _bounded(self.spaced, new)
-        return encoded
+        """Ids of whole texts, word by word."""
+        words, codes, starts = self.encode_words(texts)
+        return [[words[code] for code in codes[a:b]] for a, b in zip(starts, starts[1:])]
 
     def _pieces(self, word: str) -> list[str]:
-        """The pattern's pieces of a word with its space; most words need no search for them."""
-        if word[1:].isalpha():
+        """The pattern's pieces of a word; most words need no search for them."""
+        if word[1:].isalpha() and word[0] == " ":
             return [word]
-        if word[-1] in _SIGNS and word[1:-1].isalpha():
+        if word[-1:] in _SIGNS and word[1:-1].isalpha() and word[0] == " ":
             return [word[:-1], word[-1]]
         return self.pieces_of(word)
 
@@ -146,21 +149,24 @@ class BytePairs:
         ends = [0, *(np.flatnonzero(self.starts_word[ids[1:]]) * 4 + 4).tolist(), len(data)]
         return [data[a:b] for a, b in zip(ends, ends[1:])]
 
-    def decode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """Bytes that runs of ids stand for, put together for each text."""
-        if new := _unknown(texts, self.decoded):
+    def decode_runs(self, runs: list[bytes]) -> list[bytes]:
+        """Bytes that each run of ids stands for."""
+        found = list(map(self.decoded.get, runs))
+        if new := list({run for run, part in zip(runs, found) if part is None}):
             latin = self._query(_DECODE, "runs", pa.table({"run": np.arange(len(new)), "ids": _lists(new)}))
-            self.decoded.update(zip(new, (text.encode("latin-1") for text in latin.to_pylist())))
-        decoded = [b"".join(map(self.decoded.__getitem__, runs)) for runs in texts]
-        self.decoded = _bounded(self.decoded, new)
-        return decoded
-
+            self.decoded.update(zip(new, (text.encode("latin-1") for text in latin.to_numpy(zero_copy_only=False))))
+            found = list(map(self.decoded.__getitem__, runs))
+            self.decoded = _bounded(self.decoded, new)
+        return found
 
-def _unknown(texts: list[list], known: dict) -> list:
-    return list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
+    def decode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """Bytes that runs of ids stand for, put together for each text."""
+        coded = pa.array(chain.from_iterable(texts), pa.binary()).dictionary_encode()
+        starts = np.fromiter(accumulate(map(len, texts), initial=0), np.int64, len(texts) + 1)
+        return put_together(self.decode_runs(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), coded.indices.to_numpy(), starts)
 
 
-def _bounded(known: dict, new: list) -> dict:
+def _bounded(known: dict, new: Iterable) -> dict:
     """Without long words, and without the latest ones if there are too many: frequent words come early."""
     for word in new:
         if len(word) > _LONGEST_REMEMBERED:
@@ -201,9 +207,9 @@ def encode_texts(texts: DataFrame, ranks: str | None = None, text: str = "text",
     def encode(pairs: BytePairs, column: pa.Array) -> list[pa.Array]:
         found, back = [], []
         for lot in _lots(column, lambda x: x.as_py() or ""):
-            words = pairs.encode(lot)
-            found += map(b"".join, words)
-            back += pairs.decode(words) if decoded else ()
+            words, *places = pairs.encode_words(lot)
+            found += put_together(words, *places)
+            back += put_together(pairs.decode_runs(words), *places) if decoded else ()
         return [_lists(found), *([pa.array(back, pa.binary())] if decoded else [])]
 
     new = {ids: ArrayType(IntegerType())} | ({decoded: BinaryType()} if decoded else {})

@@ -6,6 +6,7 @@ import struct
 
 import pytest
 
+from coursesight.llm.byte_pairs import BytePairs, rank_path
 from coursesight.llm.tokens import Encoder, tokenizer_path
 from coursesight.llm.words import distinct_words, put_together
 
@@ -37,3 +38,13 @@ def test_ids_are_those_of_the_whole_tokenizer():
     for text, ids in zip(texts, found, strict=True):
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == own.tokenizer.encode(text, add_special_tokens=False).ids
     assert own.encode([]) == [] and own.encode([None]) == [b""]
+
+
+@needs_files
+def test_a_piece_known_from_another_word_is_not_contracted_again(monkeypatch):
+    own, contracted = BytePairs(rank_path(None)), []
+    contract = own.contract
+    monkeypatch.setattr(own, "contract", lambda pieces: contracted.extend(pieces) or contract(pieces))
+    own.encode(["x qwzrty"])
+    own.encode(["x qwzrty, qwzrty."])
+    assert contracted.count(b" qwzrty") == 1
