@@ -125,8 +125,10 @@ class _Counter:
         self.words, self.waiting, self.size = _Words(), defaultdict(list), 0
 
     def add(self, lang: str, texts: list[str]) -> None:
-        plain = "\n".join(texts).encode().translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
-        codes = np.fromiter(map(self.words.__getitem__, plain), np.int64, len(plain))
+        plain = "\n".join(texts).encode().translate(_PLAIN).replace(b"\n", b" \n ")
+        words = pc.split_pattern(pa.array([plain], pa.binary()), b" ").flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        codes = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         self.waiting[lang] += [codes[codes != _GAP], [_END] * self.longest]
         self.size += len(codes)
 

@@ -68,3 +68,19 @@ def test_collocations_match_plain_count(spark):
 
 def test_no_documents_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA), shards=2).count() == 0
+
+
+def test_repeated_words_are_looked_up_once_for_many_texts():
+    from coursesight.llm import phrases
+
+    class Counted(phrases._Words):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    counter = phrases._Counter(2, True, None, None)
+    counter.words = Counted()
+    counter.add("en", ["one two " * 500] * 3)
+    assert counter.size > 3000 and counter.words.looked_up < 10
