@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursesight.llm.batches import small_table
 from coursesight.session import checkpoint_root
 
 WEIGHTS = (1, 2, 3)
@@ -95,7 +96,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
                    key=lambda s: (s.source is None, s.source or ""))
     goals = targets([s.size for s in found], list(islice(cycle(weights), len(found))), max_repeats)
     rounds = [min(int(goal // s.size), max_repeats) if s.size else 0 for goal, s in zip(goals, found)]
-    plan = spark.createDataFrame(
+    plan = small_table(
+        spark,
         [(i, s.source, s.size, goal, r, round(goal) - r * s.size, -(-s.n // BLOCK_DOCUMENTS))
          for i, (s, goal, r) in enumerate(zip(found, goals, rounds))],
         "id int, source string, source_size long, target double, rounds int, rest long, blocks long")
@@ -114,8 +116,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
     edge = last(placed, "block").select("id", "block", "before")
     inner = (placed.join(edge, ["id", "block"]).select("id", "block", "at", "size", (F.col("rest") - F.col("before")).alias("rest")))
     ends = {e.id: e for e in last(inner, "at").join(edge.select("id", "block"), "id").collect()}
-    parts = spark.createDataFrame([(i, e["at"], (e.rest - e.before) / e.held) for i, e in ends.items()],
-                                  "id int, end_at long, part double")
+    parts = small_table(spark, [(i, e["at"], (e.rest - e.before) / e.held) for i, e in ends.items()],
+                        "id int, end_at long, part double")
     plan_rows = F.broadcast(plan.join(parts, "id", "left"))  # a row for each source, from the driver
 
     taken_blocks = [r * -(-s.n // BLOCK_DOCUMENTS) + (ends[i].block + 1 if i in ends else 0)
@@ -127,11 +129,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
             if n:
                 quotas.append((i, shard, before[i], before[i] + n - 1))
                 before[i] += n
-    draws = (spark.createDataFrame(quotas, "id int, shard int, first long, last long")
+    draws = (small_table(spark, quotas, "id int, shard int, first long, last long")
              .select("id", "shard", F.explode(F.sequence("first", "last")).alias("position")))
     order = Window.partitionBy("id").orderBy(F.xxhash64(F.lit(seed), "id", "drawn"), "drawn")
-    dealt = (spark.createDataFrame([(i, n, -(-s.n // BLOCK_DOCUMENTS)) for i, (n, s) in enumerate(zip(taken_blocks, found)) if n],
-                                   "id int, n long, blocks long")
+    dealt = (small_table(spark, [(i, n, -(-s.n // BLOCK_DOCUMENTS)) for i, (n, s) in enumerate(zip(taken_blocks, found)) if n],
+                         "id int, n long, blocks long")
              .select("id", "blocks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("drawn"))
              .withColumn("position", F.row_number().over(order).cast("long") - 1).join(draws, ["id", "position"])
              .select(F.col("id").alias("of"), F.expr("cast(drawn div blocks as int)").alias("turn"), (F.col("drawn") % F.col("blocks")).alias("block"), "shard"))

@@ -97,7 +97,8 @@ def train(documents: DataFrame, labels: DataFrame, training_documents: int = TRA
     def evidence(texts: pa.Array) -> pa.Array:
         return pa.array([float(weights[features(t.as_py())].sum()) for t in texts], pa.float64())
 
-    return lambda column: evidence(F.col(column).cast("binary"))
+    # Never null. Unless the plan knows that, a condition on the evidence first works it out once more to drop nulls.
+    return lambda column: F.coalesce(evidence(F.col(column).cast("binary")), F.lit(0.0))
 
 
 def _strength(groups: DataFrame, mean: str) -> float:

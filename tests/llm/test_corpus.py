@@ -9,10 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from coursesight.llm import mixing, nearest, packing, quality, quotations, repeats, simhash, token_files, url_filter, vector_links
+from coursesight.llm import batches, mixing, nearest, packing, quality, quotations, repeats, simhash, token_files, url_filter, vector_links
 from tests.conftest import data_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -274,6 +275,21 @@ def test_quality_on_held_out_labels(spark, docs, none):
         assert quality.judge_quality(none, some).count() == 0
 
 
+def test_evidence_is_worked_out_once(docs, none):
+    good = quality.judge_quality(docs, none.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))).where("quality >= 0.5")
+    last_pass = good._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert last_pass.count("ArrowEvalPython") == 1
+
+
+def test_small_tables_need_no_python_workers(spark):
+    rows = [(1, None, 2**40, 0.5), (2, "\u00e9", None, None)]
+    for given in (rows, []):
+        table = batches.small_table(spark, given, "a int, b string, c long, d double")
+        assert [tuple(r) for r in table.collect()] == given
+        assert table.dtypes == [("a", "int"), ("b", "string"), ("c", "bigint"), ("d", "double")]
+        assert "ExistingRDD" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pipeline_on_odd_documents(spark, docs, tmp_path):
     import corpus_pipeline
 
