@@ -24,7 +24,7 @@ from coursesight.llm.tokens import encoder, tokenizer_path
 
 REST_WINDOW = 8192  # rests packed together; more would fill windows no better
 _ROWS = 2000        # pieces in one output batch
-_TEXTS = 2000       # encoded at once
+_TEXTS = 500        # encoded at once; more take more memory and are no faster
 
 PIECE = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
          "sequence_id bigint, offset bigint")
